@@ -2,7 +2,9 @@
 
 Values are quoted with ``"`` where needed and inner quotes are doubled;
 leading and trailing white space is kept; NULL is written as nothing and the
-empty string as ``""``, so the two stay apart; dates are ``yyyy-MM-dd`` and
+empty string as ``""``, so the two stay apart (the reader maps only an
+unquoted empty field to NULL; a value consisting of a lone U+0000 would
+also read as NULL); dates are ``yyyy-MM-dd`` and
 timestamps carry microseconds and a UTC offset. Texts may hold newlines, so
 reading back uses multi-line mode.
 """
@@ -40,5 +42,5 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> Non
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_csv_report` with ``schema``."""
-    options = dict(_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="")
+    options = dict(_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="", nullValue="\u0000")
     return spark.read.options(**options).schema(schema).csv(path)
