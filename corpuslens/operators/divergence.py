@@ -133,7 +133,11 @@ def kl_to_corpus(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
     one per non-NULL source with tokens. Every word of an outlet is in the
     corpus, so ``shared_mass`` is 1 and ``dkl >= 0``.
     """
-    labelled = labelled_term_counts(articles, mode)
+    return kl_to_corpus_from_counts(labelled_term_counts(articles, mode))
+
+
+def kl_to_corpus_from_counts(labelled: DataFrame) -> DataFrame:
+    """:func:`kl_to_corpus` from ``(source, word, count)`` counts, NULL source included."""
     p = _as(source_distribution(source_counts_from(labelled)), "p", {"source": "source_p"})
     q = _as(corpus_distribution(corpus_counts_from(labelled)), "q")
     return divergence(p, q, ["source_p"]).select(
