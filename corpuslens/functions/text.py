@@ -32,6 +32,8 @@ WHITESPACE_CLASS = (
 )
 # A token is a maximal run of characters that are not white space.
 TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+# Separators between tokens: runs of white space.
+SEPARATOR_PATTERN = f"[{WHITESPACE_CLASS}]+"
 
 MODES = ("whitespace", "whitespace_keep_empty", "space")
 
@@ -41,15 +43,22 @@ def strip_quotes(col: Column | str) -> Column:
     return F.translate(_col(col), '"', "")
 
 
+def _runs(text: Column) -> Column:
+    # Splitting at separator runs leaves empty strings only before leading and
+    # after trailing white space; dropping them leaves exactly the runs of
+    # non-white-space characters (TOKEN_PATTERN), and split is faster than
+    # extracting the matches.
+    return F.array_remove(F.split(text, SEPARATOR_PATTERN, -1), "")
+
+
 def whitespace_tokens(text: Column | str) -> Column:
     """Array of tokens: quotes removed, then split on runs of white space."""
-    return F.regexp_extract_all(strip_quotes(text), F.lit(TOKEN_PATTERN), 0)
+    return _runs(strip_quotes(text))
 
 
 def keep_empty_tokens(text: Column | str) -> Column:
     """Array of tokens: split on runs of white space, then unquote each one."""
-    raw = F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
-    return F.transform(raw, lambda t: F.translate(t, '"', ""))
+    return F.transform(_runs(_col(text)), lambda t: F.translate(t, '"', ""))
 
 
 def space_tokens(text: Column | str) -> Column:

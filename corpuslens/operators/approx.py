@@ -42,15 +42,14 @@ def approx_distinct_words(articles: DataFrame, rsd: float = 0.01, mode: str = "w
 
 def _local_heavy_hitters(eps: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            vc = pdf.groupby(["source", "word"], sort=False).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
+        parts = [
+            pdf.groupby(["source", "word"], sort=False).size().rename("count").reset_index()
+            for pdf in batches
+            if len(pdf)
+        ]
+        if not parts:
             return
-        out = counts.rename("count").reset_index()
+        out = pd.concat(parts, ignore_index=True).groupby(["source", "word"], sort=False)["count"].sum().reset_index()
         totals = out.groupby("source")["count"].transform("sum")
         kept = out[out["count"] > eps * totals]
         yield kept.astype({"count": "int64"})

@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.operators.cleaning import clean_articles
@@ -133,15 +133,49 @@ def kl_to_corpus(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
     one per non-NULL source with tokens. Every word of an outlet is in the
     corpus, so ``shared_mass`` is 1 and ``dkl >= 0``.
     """
-    return kl_to_corpus_from_counts(labelled_term_counts(articles, mode))
+    return kl_to_corpus_table(labelled_term_counts(articles, mode))
 
 
-def kl_to_corpus_from_counts(labelled: DataFrame) -> DataFrame:
-    """:func:`kl_to_corpus` from ``(source, word, count)`` counts, NULL source included."""
-    p = _as(source_distribution(source_counts_from(labelled)), "p", {"source": "source_p"})
-    q = _as(corpus_distribution(corpus_counts_from(labelled)), "q")
-    return divergence(p, q, ["source_p"]).select(
-        "source_p", F.lit(CORPUS).alias("source_q"), "dkl", "shared_words", "shared_mass"
+def kl_to_corpus_from_counts(labelled: DataFrame, keys: Sequence[str] = ("source",)) -> DataFrame:
+    """Divergence of each key's distribution from the whole table's, in one pass.
+
+    ``labelled`` is ``(*keys, word, count)`` over every row, with NULL keys
+    for rows that count only for the corpus. The corpus count of each word
+    is attached with a window partitioned by word (one row per key using the
+    word), then each key aggregates::
+
+        dkl = sum c (ln c - ln c_w) / N_k + ln N - ln N_k
+
+    which equals ``sum p ln(p / q)`` with ``p = c / N_k`` and ``q = c_w / N``.
+    The counts are read once, so the tokenization is never repeated.
+    Returns ``(*keys, dkl, shared_words, shared_mass, tokens)`` for keys with
+    no NULL part.
+    """
+    keys = list(keys)
+    with_corpus = labelled.withColumn("_cw", F.sum("count").over(Window.partitionBy("word")))
+    per_key = with_corpus.groupBy(*keys).agg(
+        F.sum(F.col("count") * (F.ln("count") - F.ln("_cw"))).alias("_a"),
+        F.sum("count").alias("_n"),
+        F.count(F.lit(1)).alias("shared_words"),
+    )
+    total = per_key.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    n = F.col("_n").cast("double")
+    return total.where(present).select(
+        *keys,
+        (F.col("_a") / n + F.ln(F.col("_total").cast("double")) - F.ln(n)).alias("dkl"),
+        "shared_words",
+        (n / n).alias("shared_mass"),
+        F.col("_n").cast("bigint").alias("tokens"),
+    )
+
+
+def kl_to_corpus_table(labelled: DataFrame) -> DataFrame:
+    """``(source_p, source_q='corpus', dkl, shared_words, shared_mass)`` from labelled counts."""
+    return kl_to_corpus_from_counts(labelled).select(
+        F.col("source").alias("source_p"), F.lit(CORPUS).alias("source_q"), "dkl", "shared_words", "shared_mass"
     )
 
 
@@ -186,16 +220,11 @@ def monthly_divergence_to_corpus(articles: DataFrame, mode: str = "whitespace")
     over all rows. Rows ``(source, month, dkl, tokens)`` with ``month`` the
     first day of the month.
     """
-    monthly = clean_articles(articles).where(
-        F.col("source").isNotNull() & F.col("pub_date").isNotNull()
-    ).select("source", F.trunc("pub_date", "month").alias("month"), "text")
-    counts = term_counts(monthly, ["source", "month"], mode)
-    totals = counts.groupBy("source", "month").agg(F.sum("count").alias("tokens"))
-    p = _as(keyed_distribution(counts, ["source", "month"]), "p")
-    q = _as(corpus_distribution(corpus_counts_from(labelled_term_counts(articles, mode))), "q")
-    return divergence(p, q, ["source", "month"]).join(totals, ["source", "month"]).select(
-        "source", "month", "dkl", F.col("tokens").cast("bigint").alias("tokens")
+    keyed = clean_articles(articles).select(
+        "source", F.trunc("pub_date", "month").alias("month"), "text"
     )
+    counts = term_counts(keyed, ["source", "month"], mode)
+    return kl_to_corpus_from_counts(counts, ["source", "month"]).select("source", "month", "dkl", "tokens")
 
 
 # --------------------------------------------------------------------------

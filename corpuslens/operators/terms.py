@@ -139,38 +139,34 @@ def corpus_totals(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
 
     Rows: one per non-NULL source with ``scope = 'source'``, and one with
     ``scope = 'corpus'`` and NULL source over every row. ``documents``
-    counts rows, including rows without a token.
+    counts rows, including rows without a token. Texts are tokenized once:
+    tokens and vocabularies come from one ``(source, word)`` aggregation,
+    and documents from a plain row count.
     """
-    rows = articles.select(
-        strip_quotes(F.col("source")).alias("source"), token_count(F.col("text"), mode).alias("_n")
-    )
+    spark = articles.sparkSession
+    labels = articles.select(strip_quotes(F.col("source")).alias("source"))
+    docs = labels.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
     labelled = labelled_term_counts(articles, mode)
-    docs = (
-        rows.where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("documents"), F.sum("_n").cast("bigint").alias("tokens"))
-    )
-    distinct = (
-        labelled.where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    words = labelled.groupBy("source").agg(
+        F.count(F.lit(1)).alias("distinct_words"), F.sum("count").alias("tokens")
     )
-    per_source = docs.join(distinct, "source", "left").select(
-        F.lit("source").alias("scope"),
-        "source",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-        "tokens",
-        "documents",
+    per_source = (
+        docs.where(F.col("source").isNotNull())
+        .join(words, "source", "left")
+        .select(
+            F.lit("source").alias("scope"),
+            "source",
+            F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+            F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+            F.col("documents").cast("bigint").alias("documents"),
+        )
     )
-    corpus_words = corpus_counts_from(labelled).agg(F.count(F.lit(1))).scalar()
-    corpus = rows.agg(
-        F.count(F.lit(1)).alias("documents"), F.sum("_n").cast("bigint").alias("tokens")
-    ).select(
+    corpus = spark.range(1).select(
         F.lit("corpus").alias("scope"),
         F.lit(None).cast("string").alias("source"),
-        corpus_words.cast("bigint").alias("distinct_words"),
-        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
-        "documents",
+        corpus_counts_from(labelled).agg(F.count(F.lit(1))).scalar().cast("bigint").alias("distinct_words"),
+        F.coalesce(words.agg(F.sum("tokens")).scalar(), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(docs.agg(F.sum("documents")).scalar(), F.lit(0)).cast("bigint").alias("documents"),
     )
     return per_source.unionByName(corpus)
 

@@ -41,12 +41,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan with too few splits at least ``min_partitions`` partitions.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would then tokenize the whole corpus alone. Such a scan is
+    round-robin repartitioned to the cluster's default parallelism (filters
+    and column pruning still reach the scan below the exchange). A large
+    table already has more splits than cores and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "articles")
+    return spread(read_table(spark, tables_dir, "articles"))
 
 
 def article_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "article_lines")
+    return spread(read_table(spark, tables_dir, "article_lines"))
 
 
 def event_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpuslens.functions.text import strip_quotes, token_count
 from corpuslens.operators.cleaning import clean_articles, filter_sources
-from corpuslens.operators.divergence import kl_to_corpus_from_counts
+from corpuslens.operators.divergence import kl_to_corpus_table
 from corpuslens.operators.events import join_event_windows
 from corpuslens.operators.terms import term_counts
 from corpuslens.sources.exports import article_file_ingest, export_file_lines
@@ -120,7 +120,7 @@ def start_kl_to_corpus(
         spark = df.sparkSession
         write_batch(df, counts_out, bid)
         current = latest_per_key(read_batches(spark, counts_out, up_to=bid), ["source", "word"], ["count"])
-        write_batch(kl_to_corpus_from_counts(current), kl_out, bid)
+        write_batch(kl_to_corpus_table(current), kl_out, bid)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(foreach_batch(batch))
     return run_to_completion(writer, checkpoint, available_now)
