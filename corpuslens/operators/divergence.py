@@ -236,85 +236,110 @@ def _pair_sums_fn(sources: list[str]):
     n = len(sources)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        plogp_shared = np.zeros((n, n))
-        plogq = np.zeros((n, n))
+        clogc = np.zeros((n, n))
+        clogq = np.zeros((n, n))
         mass = np.zeros((n, n))
         shared = np.zeros((n, n))
+        totals = np.zeros(n)
+        sizes = np.zeros(n)
         seen = False
         for chunk in complete_row_chunks(batches, "word"):
             for rows, piece in row_blocks(chunk, "word", n):
                 seen = True
                 cols = piece["source"].map(index).to_numpy()
-                prob = dense_block(rows, cols, piece["p"].to_numpy(dtype=np.float64), n)
-                present = (prob > 0).astype(np.float64)
-                logp = np.zeros_like(prob)
-                np.log(prob, out=logp, where=prob > 0)
-                plogp_shared += (prob * logp).T @ present
-                plogq += prob.T @ logp
-                mass += prob.T @ present
+                count = dense_block(rows, cols, piece["count"].to_numpy(dtype=np.float64), n)
+                present = (count > 0).astype(np.float64)
+                logc = np.zeros_like(count)
+                np.log(count, out=logc, where=count > 0)
+                clogc += (count * logc).T @ present
+                clogq += count.T @ logc
+                mass += count.T @ present
                 shared += present.T @ present
+                totals += count.sum(axis=0)
+                sizes += present.sum(axis=0)
         if not seen:
             return
         a, b = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
+        a, b = a.ravel(), b.ravel()
         names = np.array(sources, dtype=object)
         yield pd.DataFrame(
             {
-                "source_p": names[a.ravel()],
-                "source_q": names[b.ravel()],
-                "plogp": plogp_shared.ravel(),
-                "plogq": plogq.ravel(),
+                "source_p": names[a],
+                "source_q": names[b],
+                "clogc": clogc.ravel(),
+                "clogq": clogq.ravel(),
                 "mass": mass.ravel(),
                 "shared": shared.ravel().round().astype(np.int64),
+                "n_p": totals[a],
+                "n_q": totals[b],
+                "v_p": sizes[a].round().astype(np.int64),
+                "v_q": sizes[b].round().astype(np.int64),
             }
         )
 
     return run
 
 
-def source_pair_sums(dist: DataFrame, max_sources: int = MAX_PAIR_SOURCES) -> DataFrame:
-    """Per ordered pair of sources, sums over the words both use.
+def source_pair_sums(counts: DataFrame, max_sources: int = MAX_PAIR_SOURCES) -> DataFrame:
+    """Per ordered pair of sources, divergence and overlap over shared words.
 
-    ``dist`` is ``(source, word, p)`` with ``p > 0``. Returns ``(source_p,
-    source_q, dkl, shared_words, shared_mass)`` for every ordered pair,
-    the diagonal included, with ``dkl = sum p ln(p/q)`` over shared words
-    (NULL when none is shared). The source list is collected to the driver
-    to index the blocks and is bounded by ``max_sources``.
+    ``counts`` is ``(source, word, count)`` with positive counts. One pass
+    over the counts: each task turns runs of whole word rows into dense
+    word x source blocks and accumulates, for every pair ``(p, q)``, the sums
+    over words both use of ``c_p ln c_p``, ``c_p ln c_q``, ``c_p`` and 1,
+    plus every source's token total ``N`` and vocabulary size ``V``. Then::
+
+        dkl(p, q) = (sum c_p ln c_p - sum c_p ln c_q) / N_p + (ln N_q - ln N_p) * sum c_p / N_p
+
+    which is ``sum P ln(P / Q)`` over shared words with ``P = c_p / N_p`` and
+    ``Q = c_q / N_q``. Returns ``(source_p, source_q, dkl, shared_words,
+    shared_mass, words_p, words_q)`` for every ordered pair including the
+    diagonal; ``dkl`` is NULL when no word is shared. The source list is
+    collected to index the blocks and is bounded by ``max_sources``.
     """
-    sources = sorted(r[0] for r in dist.select("source").distinct().collect())
+    sources = sorted(r[0] for r in counts.select("source").distinct().collect())
     if len(sources) > max_sources:
         raise ValueError(f"{len(sources)} sources exceed the pairwise limit of {max_sources}")
+    schema = (
+        "source_p string, source_q string, clogc double, clogq double, mass double, shared bigint, "
+        "n_p double, n_q double, v_p bigint, v_q bigint"
+    )
     if not sources:
-        spark = dist.sparkSession
-        return spark.createDataFrame(
-            [], "source_p string, source_q string, dkl double, shared_words bigint, shared_mass double"
+        return counts.sparkSession.createDataFrame(
+            [], "source_p string, source_q string, dkl double, shared_words bigint, shared_mass double, "
+            "words_p bigint, words_q bigint"
         )
-    schema = "source_p string, source_q string, plogp double, plogq double, mass double, shared bigint"
     partials = (
-        dist.select("source", "word", "p")
+        counts.select("source", "word", "count")
         .repartition("word")
         .sortWithinPartitions("word")
         .mapInPandas(_pair_sums_fn(sources), schema)
     )
     summed = partials.groupBy("source_p", "source_q").agg(
-        F.sum("plogp").alias("plogp"),
-        F.sum("plogq").alias("plogq"),
-        F.sum("mass").alias("shared_mass"),
+        *[F.sum(c).alias(c) for c in ("clogc", "clogq", "mass", "n_p", "n_q")],
         F.sum("shared").cast("bigint").alias("shared_words"),
+        F.sum("v_p").cast("bigint").alias("words_p"),
+        F.sum("v_q").cast("bigint").alias("words_q"),
     )
+    n_p, n_q = F.col("n_p"), F.col("n_q")
+    dkl = (F.col("clogc") - F.col("clogq")) / n_p + (F.ln(n_q) - F.ln(n_p)) * F.col("mass") / n_p
     return summed.select(
         "source_p",
         "source_q",
-        F.when(F.col("shared_words") > 0, F.col("plogp") - F.col("plogq")).alias("dkl"),
+        F.when(F.col("shared_words") > 0, dkl).alias("dkl"),
         "shared_words",
-        "shared_mass",
+        (F.col("mass") / n_p).alias("shared_mass"),
+        "words_p",
+        "words_q",
     )
 
 
 def kl_all_source_pairs(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
     """Divergence between every ordered pair of distinct outlets with tokens."""
     counts = source_counts_from(labelled_term_counts(articles, mode))
-    dist = source_distribution(counts).withColumnRenamed("prob", "p")
-    return source_pair_sums(dist).where(F.col("source_p") != F.col("source_q"))
+    return source_pair_sums(counts).where(F.col("source_p") != F.col("source_q")).select(
+        "source_p", "source_q", "dkl", "shared_words", "shared_mass"
+    )
 
 
 def source_pair_overlap(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
@@ -324,23 +349,15 @@ def source_pair_overlap(articles: DataFrame, mode: str = "whitespace") -> DataFr
     ``source_a < source_b`` in binary order.
     """
     counts = source_counts_from(labelled_term_counts(articles, mode))
-    dist = source_distribution(counts).withColumnRenamed("prob", "p")
-    pairs = source_pair_sums(dist)
-    sizes = counts.groupBy("source").agg(F.count(F.lit(1)).alias("_v"))
-    a = sizes.select(F.col("source").alias("source_p"), F.col("_v").alias("_va"))
-    b = sizes.select(F.col("source").alias("source_q"), F.col("_v").alias("_vb"))
-    out = (
-        pairs.where(F.col("source_p") < F.col("source_q"))
-        .join(a, "source_p")
-        .join(b, "source_q")
-        .select(
-            F.col("source_p").alias("source_a"),
-            F.col("source_q").alias("source_b"),
-            "shared_words",
-            (F.col("_va") + F.col("_vb") - F.col("shared_words")).cast("bigint").alias("union_words"),
-        )
+    pairs = source_pair_sums(counts).where(F.col("source_p") < F.col("source_q"))
+    union = (F.col("words_p") + F.col("words_q") - F.col("shared_words")).cast("bigint")
+    return pairs.select(
+        F.col("source_p").alias("source_a"),
+        F.col("source_q").alias("source_b"),
+        "shared_words",
+        union.alias("union_words"),
+        (F.col("shared_words") / union).alias("jaccard"),
     )
-    return out.withColumn("jaccard", F.col("shared_words") / F.col("union_words"))
 
 
 # --------------------------------------------------------------------------

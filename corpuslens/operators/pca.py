@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,10 +144,12 @@ def decompose(cov: DataFrame, names: Sequence[str], k: int = 2, rel_zero: float
     d = len(names)
     if k > d:
         raise ValueError(f"k = {k} components need at least {k} groups; found {d}")
-    index = {n: i for i, n in enumerate(names)}
+    index = pd.Series(np.arange(d), index=names)
+    table = cov.select("group_i", "group_j", "cov").toArrow()
+    gi = index.loc[table.column("group_i").to_pylist()].to_numpy()
+    gj = index.loc[table.column("group_j").to_pylist()].to_numpy()
     c = np.zeros((d, d))
-    for row in cov.toLocalIterator():
-        c[index[row["group_i"]], index[row["group_j"]]] = row["cov"]
+    c[gi, gj] = table.column("cov").to_numpy()
     c = (c + c.T) / 2.0
     values, vectors = np.linalg.eigh(c)
     order = np.argsort(values)[::-1]
@@ -214,19 +217,27 @@ def scores(cells: DataFrame, loadings: DataFrame) -> DataFrame:
 def _product_fn(block: np.ndarray):
     d, b = block.shape
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         z = np.zeros((d, b))
         seen = False
-        for chunk in complete_row_chunks(batches, "word"):
-            rows, _ = pd.factorize(chunk["word"], sort=False)
-            cols = chunk["gi"].to_numpy()
-            x = chunk["count"].to_numpy(dtype=np.float64)
-            y = np.zeros((int(rows.max()) + 1, b))
-            np.add.at(y, rows, x[:, None] * block[cols])
-            np.add.at(z, cols, x[:, None] * y[rows])
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            groups, counts = rb.column(0), rb.column(1)
+            offsets = groups.offsets.to_numpy()
+            cols = groups.flatten().to_numpy().astype(np.int64)
+            x = counts.flatten().to_numpy()
+            rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            n_rows = len(offsets) - 1
+            for j in range(b):
+                y = np.bincount(rows, weights=x * block[cols, j], minlength=n_rows)
+                z[:, j] += np.bincount(cols, weights=x * y[rows], minlength=d)
             seen = True
         if seen:
-            yield pd.DataFrame({"gi": np.arange(d, dtype=np.int32), "z": list(z)})
+            gi, j = np.meshgrid(np.arange(d, dtype=np.int32), np.arange(b, dtype=np.int32), indexing="ij")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gi.ravel()), pa.array(j.ravel()), pa.array(z.ravel())], names=["gi", "j", "z"]
+            )
 
     return run
 
@@ -235,7 +246,7 @@ def top_components(
     cells: DataFrame,
     names: Sequence[str],
     k: int = 2,
-    block: int = 12,
+    block: int = 16,
     tol: float = 1e-11,
     max_iter: int = 300,
     seed: int = 0,
@@ -243,10 +254,12 @@ def top_components(
     """Top ``k`` eigenpairs of the group covariance by subspace iteration.
 
     Returns ``(eigenvalues[k], vectors[d, k])``. ``cells`` is ``(word,
-    names, count)``. The cells are cached hash-partitioned by word; each
-    iteration broadcasts a d x ``block`` matrix and sums per-task products
-    ``X^T (X V)``, then centres on the driver (``C V = X^T X V / n -
-    m m^T V``). Stops when the residual norms of the top ``k`` Ritz pairs
+    names, count)``. Each word's row is gathered once into two arrays
+    (group ids and counts, at most d entries) and persisted; each iteration
+    ships a d x ``block`` matrix to the tasks, which compute their share of
+    ``X^T (X V)`` on the Arrow batches without converting rows, and the
+    partial products are summed. The driver then centres
+    (``C V = X^T X V / n - m m^T V``). Stops when the residual norms of the top ``k`` Ritz pairs
     fall below ``tol`` times the largest Ritz value.
     """
     names = list(names)
@@ -259,34 +272,29 @@ def top_components(
     labels = spark.createDataFrame(list(enumerate(names)), "gi int, names string")
     indexed = (
         cells.join(F.broadcast(labels), "names")
-        .select("word", "gi", "count")
-        .repartition("word")
-        .sortWithinPartitions("word")
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("gi", F.col("count").cast("double").alias("x"))).alias("_e"))
+        .select(F.col("_e.gi").alias("groups"), F.col("_e.x").alias("counts"))
         .persist()
     )
     try:
-        stats = indexed.groupBy("gi").agg(F.sum("count").alias("s")).collect()
-        n_words = indexed.select("word").distinct().count()
+        exploded = indexed.select(F.explode(F.arrays_zip("groups", "counts")).alias("e"))
+        stats = exploded.groupBy(F.col("e.groups").alias("gi")).agg(F.sum("e.counts").alias("s")).toArrow()
+        n_words = indexed.count()
         sums = np.zeros(d)
-        for r in stats:
-            sums[r["gi"]] = float(r["s"])
+        sums[stats.column("gi").to_numpy()] = stats.column("s").to_numpy()
         mean = sums / n_words
         b = min(d, max(block, k + 2))
         rng = np.random.default_rng(seed)
         v, _ = np.linalg.qr(rng.standard_normal((d, b)))
         values = np.zeros(k)
         ritz = v[:, :k]
-        schema = T.StructType(
-            [T.StructField("gi", T.IntegerType()), T.StructField("z", T.ArrayType(T.DoubleType()))]
-        )
+        schema = "gi int, j int, z double"
         for _ in range(max_iter):
             z = np.zeros((d, b))
-            parts = indexed.mapInPandas(_product_fn(v), schema)
-            summed = parts.groupBy("gi").agg(
-                F.array(*[F.sum(F.col("z")[j]) for j in range(b)]).alias("z")
-            )
-            for row in summed.collect():
-                z[row["gi"]] = row["z"]
+            parts = indexed.mapInArrow(_product_fn(v), schema)
+            summed = parts.groupBy("gi", "j").agg(F.sum("z").alias("z")).toArrow()
+            z[summed.column("gi").to_numpy(), summed.column("j").to_numpy()] = summed.column("z").to_numpy()
             cz = z / n_words - np.outer(mean, mean @ v)
             h = v.T @ cz
             h = (h + h.T) / 2.0
