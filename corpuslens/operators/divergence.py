@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.cleaning import clean_articles
 from corpuslens.operators.gram import complete_row_chunks, dense_block, row_blocks
+from corpuslens.functions.text import strip_quotes
 from corpuslens.operators.terms import (
     corpus_counts_from,
     labelled_term_counts,
     source_counts_from,
     term_counts,
 )
+from corpuslens.operators.tokens import words
 
 CORPUS = "corpus"
 # Upper bound on the number of outlets in one all-pairs table.
@@ -179,19 +181,38 @@ def kl_to_corpus_table(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _pair_row(spark, source_p: str, source_q: str) -> DataFrame:
-    return spark.range(1).select(
-        F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q")
+def _pair_sums(per_word: DataFrame, p_norm: str = "tokens") -> DataFrame:
+    """One row of shared-word sums from ``(word, cp, cq)`` rows.
+
+    A global aggregation returns exactly one row even over empty input, so
+    the result always has its row. ``p_norm`` picks P's denominator: the
+    token count of P (``tokens``) or its number of distinct words
+    (``vocabulary``). Q is always divided by its token count.
+    """
+    cp, cq = F.col("cp"), F.col("cq")
+    both = (cp > 0) & (cq > 0)
+    p_total = F.sum("cp") if p_norm == "tokens" else F.count(F.when(cp > 0, 1))
+    sums = per_word.agg(
+        p_total.cast("double").alias("np"),
+        F.sum("cq").cast("double").alias("nq"),
+        F.sum(F.when(both, cp * (F.ln(cp) - F.ln(cq)))).alias("a"),
+        F.sum(F.when(both, cp)).cast("double").alias("m"),
+        F.count(F.when(both, 1)).alias("shared_words"),
+    )
+    n_p, n_q = F.col("np"), F.col("nq")
+    dkl = F.col("a") / n_p + (F.ln(n_q) - F.ln(n_p)) * F.col("m") / n_p
+    return sums.select(
+        F.when(F.col("shared_words") > 0, dkl).alias("dkl"),
+        F.col("shared_words").cast("bigint").alias("shared_words"),
+        F.coalesce(F.col("m") / n_p, F.lit(0.0)).alias("shared_mass"),
     )
 
 
-def _with_missing_as_empty(key_row: DataFrame, result: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return key_row.join(result, list(keys), "left").select(
-        *keys,
-        "dkl",
-        F.coalesce("shared_words", F.lit(0)).cast("bigint").alias("shared_words"),
-        F.coalesce("shared_mass", F.lit(0.0)).alias("shared_mass"),
-    )
+def _side_by_side(p_counts: DataFrame, q_counts: DataFrame) -> DataFrame:
+    """``(word, cp, cq)``: the two sides' counts per word, 0 where absent."""
+    p = p_counts.select("word", F.col("count").alias("cp"), F.lit(0).cast("bigint").alias("cq"))
+    q = q_counts.select("word", F.lit(0).cast("bigint").alias("cp"), F.col("count").alias("cq"))
+    return p.unionByName(q).groupBy("word").agg(F.sum("cp").alias("cp"), F.sum("cq").alias("cq"))
 
 
 def kl_between_sources(
@@ -200,15 +221,21 @@ def kl_between_sources(
     """Divergence of one outlet's distribution from another's, over shared words.
 
     One row ``(source_p, source_q, dkl, shared_words, shared_mass)``; with
-    no shared word ``dkl`` is NULL and ``shared_mass`` 0.
+    no shared word ``dkl`` is NULL and ``shared_mass`` 0. The two outlets'
+    rows are tokenized once and counted per word side by side; one global
+    aggregation then gives the totals and the shared sums::
+
+        dkl = sum c_p (ln c_p - ln c_q) / N_p + (ln N_q - ln N_p) * sum c_p / N_p
     """
-    counts = source_counts_from(labelled_term_counts(articles, mode), [source_p, source_q])
-    dist = source_distribution(counts)
-    p = _as(dist.where(F.col("source") == source_p), "p", {"source": "source_p"})
-    q = _as(dist.where(F.col("source") == source_q), "q", {"source": "source_q"})
-    result = divergence(p, q, ["source_p"], ["source_q"])
-    return _with_missing_as_empty(
-        _pair_row(articles.sparkSession, source_p, source_q), result, ["source_p", "source_q"]
+    labelled = articles.select(strip_quotes(F.col("source")).alias("source"), "text").where(
+        F.col("source").isin(source_p, source_q)
+    )
+    per_word = words(labelled, ["source"], mode).groupBy("word").agg(
+        F.count(F.when(F.col("source") == source_p, 1)).alias("cp"),
+        F.count(F.when(F.col("source") == source_q, 1)).alias("cq"),
+    )
+    return _pair_sums(per_word).select(
+        F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q"), "*"
     )
 
 
@@ -401,8 +428,6 @@ def kl_between_sources_compat(articles: DataFrame, source_p: str, source_q: str)
     """
     pc = source_counts_from(labelled_term_counts(articles, "whitespace_keep_empty"), [source_p])
     qc = source_counts_from(labelled_term_counts(articles, "space"), [source_q])
-    p = _as(source_distribution(pc, "vocabulary"), "p", {"source": "source_p"})
-    q = _as(source_distribution(qc, "tokens"), "q", {"source": "source_q"})
-    result = divergence(p, q, ["source_p"], ["source_q"]).select("source_p", "source_q", "dkl")
-    key = _pair_row(articles.sparkSession, source_p, source_q)
-    return key.join(result, ["source_p", "source_q"], "left").select("source_p", "source_q", "dkl")
+    return _pair_sums(_side_by_side(pc, qc), p_norm="vocabulary").select(
+        F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q"), "dkl"
+    )

@@ -96,3 +96,24 @@ def test_source_filter_reaches_the_scan(spark, sf001):
     text = counts._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source)" in text
     assert "ReadSchema: struct<text:string,source:string>" in text
+
+
+def _executed(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_words_use_partial_window_limit(spark, sf001):
+    from corpuslens.plans import queries
+
+    assert "WindowGroupLimit" in _executed(queries.top_source_words(spark, sf001))
+
+
+def test_divergence_plans_have_no_nested_loops_and_tokenize_once(spark, sf001):
+    from corpuslens.plans import queries
+
+    for name in ("kl_to_corpus", "kl_between_sources", "monthly_divergence_to_corpus", "kl_all_source_pairs"):
+        plan = _executed(getattr(queries, name)(spark, sf001))
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+        final = plan.split("== Initial Plan ==")[0]
+        assert final.count("Generate ") == 1, name
