@@ -172,19 +172,26 @@ def event_window_divergence(counts: DataFrame) -> DataFrame:
 
     Per (source, event_id) with tokens in both windows: P is the ``end``
     window's distribution and Q the ``start`` window's; ``dkl`` sums
-    ``P ln(P/Q)`` over words in both (NULL if none).
+    ``P ln(P/Q)`` over words in both (NULL if none). One aggregation per
+    key gives the totals and the shared sums::
+
+        dkl = sum c_e (ln c_e - ln c_s) / N_e + (ln N_s - ln N_e) * sum c_e / N_e
     """
-    pivot = _phase_pivot(counts)
-    totals = pivot.groupBy("source", "event_id").agg(
-        F.sum("count_end").cast("double").alias("_ne"), F.sum("count_start").cast("double").alias("_ns")
+    ce, cs = F.col("count_end"), F.col("count_start")
+    both = (ce > 0) & (cs > 0)
+    sums = _phase_pivot(counts).groupBy("source", "event_id").agg(
+        F.sum(ce).cast("double").alias("_ne"),
+        F.sum(cs).cast("double").alias("_ns"),
+        F.sum(F.when(both, ce * (F.ln(ce) - F.ln(cs)))).alias("_a"),
+        F.sum(F.when(both, ce)).cast("double").alias("_m"),
+        F.count(F.when(both, 1)).alias("shared_words"),
     ).where((F.col("_ne") > 0) & (F.col("_ns") > 0))
-    both = pivot.join(totals, ["source", "event_id"])
-    p = F.col("count_end") / F.col("_ne")
-    q = F.col("count_start") / F.col("_ns")
-    shared = (F.col("count_end") > 0) & (F.col("count_start") > 0)
-    agg = both.groupBy("source", "event_id").agg(
-        F.sum(F.when(shared, p * F.ln(p / q))).alias("dkl"),
-        F.sum(F.when(shared, 1).otherwise(0)).cast("bigint").alias("shared_words"),
-        F.coalesce(F.sum(F.when(shared, p)), F.lit(0.0)).alias("shared_mass"),
+    ne, ns = F.col("_ne"), F.col("_ns")
+    dkl = F.col("_a") / ne + (F.ln(ns) - F.ln(ne)) * F.col("_m") / ne
+    return sums.select(
+        "source",
+        "event_id",
+        F.when(F.col("shared_words") > 0, dkl).alias("dkl"),
+        F.col("shared_words").cast("bigint").alias("shared_words"),
+        F.coalesce(F.col("_m") / ne, F.lit(0.0)).alias("shared_mass"),
     )
-    return agg.select("source", "event_id", "dkl", "shared_words", "shared_mass")
