@@ -66,24 +66,43 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_table(spark, table_path: str, batch: DataFrame, version: int) -> str:
-    """Merge ``batch`` into the Parquet table at ``table_path``; return the new version path.
-
-    Versions are immutable folders ``version=<n>``: version ``n`` is written
-    from version ``n - 1`` and the batch, so a failed merge never damages
-    the previous version and readers always see a complete table (use
-    :func:`read_current_table`). Rewriting a version with the same batch
-    gives the same rows.
+    """Merge ``batch`` into the append-only table at ``table_path`` as ``version``.
+
+    The table holds one folder per merge, ``version=<n>``, with rows only for
+    the doc_ids that batch touched. A merge reads, from earlier versions,
+    just the current rows of the batch's doc_ids (a semi-join on ``doc_id``,
+    with the scan pruned to the columns it needs), merges the batch into
+    them and writes the result as version ``n``. The rest of the table is
+    never rewritten, so a merge costs the size of the batch plus a narrow
+    scan. Rewriting version ``n`` with the same batch gives the same rows,
+    and a replayed batch writes unchanged rows. Read the table with
+    :func:`read_current_table`.
     """
     base = table_path.rstrip("/")
-    previous = spark.read.parquet(f"{base}/version={version - 1}") if version > 0 else None
-    merged = merge_deliveries(previous, batch)
     out = f"{base}/version={version}"
+    previous = _versions_below(spark, base, version)
+    if previous is None:
+        merged = merge_deliveries(None, batch)
+    else:
+        ids = batch.select("doc_id").distinct()
+        touched = previous.join(ids, "doc_id", "left_semi")
+        merged = merge_deliveries(_latest_versions(touched), batch.join(ids, "doc_id", "left_semi"))
     merged.write.mode("overwrite").parquet(out)
     return out
 
 
+def _versions_below(spark, base: str, version: int) -> DataFrame | None:
+    if version <= 0:
+        return None
+    return spark.read.option("basePath", base).parquet(base).where(F.col("version") < version)
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*VALUE_COLUMNS, "version_count"), F.col("version"))
+    return rows.groupBy("doc_id").agg(latest.alias("_v")).select("doc_id", "_v.*").select(*CURRENT_COLUMNS)
+
+
 def read_current_table(spark, table_path: str) -> DataFrame:
-    """The latest complete version of a merged current-article table."""
-    versions = spark.read.parquet(table_path.rstrip("/")).select("version").distinct().collect()
-    latest = max(r[0] for r in versions)
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={latest}")
+    """The current table: each doc_id's row from the latest version holding it."""
+    base = table_path.rstrip("/")
+    return _latest_versions(spark.read.option("basePath", base).parquet(base))

@@ -60,9 +60,11 @@ def test_merge_batches_equals_direct(spark, odd):
     for part in [*parts, parts[1], parts[2]]:
         current.merge_into_table(spark, root, part, version)
         version += 1
-    merged = current.read_current_table(spark, root).drop("version")
+    merged = current.read_current_table(spark, root)
     assert normalize([tuple(r) for r in merged.collect()]) == direct
     assert cut is not None
+    replay = spark.read.parquet(f"{root}/version={version - 1}")
+    assert replay.count() <= parts[2].select("doc_id").distinct().count()
 
 
 def test_csv_round_trip_keeps_every_value(spark, odd):
