@@ -51,7 +51,6 @@ def test_dense_index_with_tiny_partitions(spark):
 def test_merge_batches_equals_direct(spark, odd):
     arts = tables.articles(spark, odd)
     direct = normalize([tuple(r) for r in current.current_articles(arts).collect()])
-    cut = arts.approxQuantile
     micros = F.unix_micros("ingested_at")
     qs = arts.select(micros.alias("t")).approxQuantile("t", [0.3, 0.7], 0.0)
     parts = [arts.where(micros < qs[0]), arts.where((micros >= qs[0]) & (micros < qs[1])), arts.where(micros >= qs[1])]
@@ -62,7 +61,6 @@ def test_merge_batches_equals_direct(spark, odd):
         version += 1
     merged = current.read_current_table(spark, root)
     assert normalize([tuple(r) for r in merged.collect()]) == direct
-    assert cut is not None
     replay = spark.read.parquet(f"{root}/version={version - 1}")
     assert replay.count() <= parts[2].select("doc_id").distinct().count()
 

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from corpuslens.operators.tokens import tokenize
 from corpuslens.sources import tables
@@ -212,4 +210,3 @@ def test_bad_event_date_fails(spark):
         validate_events(bad)
     with pytest.raises(Exception):
         read_events(bad).collect()
-    assert os.environ.get("TEST_DATA_DIR")
