@@ -1,13 +1,14 @@
 """Readers and writers: Parquet tables, delimited export lines, event lists, CSV."""
 
 from corpuslens.sources.csv_io import read_csv_report, write_csv_report
-from corpuslens.sources.events import read_events, validate_events
+from corpuslens.sources.events import read_event_file, read_events, validate_events
 from corpuslens.sources.exports import (
     EXPORT_HEADER,
     article_file_ingest,
     classify_export_lines,
     export_file_lines,
     read_articles,
+    read_export_files,
     validation_summary,
     write_ingest,
 )
@@ -20,7 +21,9 @@ __all__ = [
     "export_file_lines",
     "read_articles",
     "read_csv_report",
+    "read_event_file",
     "read_events",
+    "read_export_files",
     "read_table",
     "validate_events",
     "validation_summary",

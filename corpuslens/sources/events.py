@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.dates import ISO_DAY, parse_iso_date
@@ -33,3 +33,20 @@ def validate_events(event_list: DataFrame, date_col: str = "data") -> None:
     sample = [r[0] for r in bad.select(c).limit(5).collect()]
     if sample:
         raise ValueError(f"invalid event dates (expected yyyy-mm-dd): {sample}")
+
+
+def read_event_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The raw event list from a delimited file with a header naming ``id`` and ``data``.
+
+    Values are read as strings and not trimmed; pass the result to
+    :func:`validate_events` and :func:`read_events`.
+    """
+    raw = (
+        spark.read.option("header", "true")
+        .option("sep", sep)
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return raw.select(F.col("id").cast("string").alias("id"), F.col("data").cast("string").alias("data"))

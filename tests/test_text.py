@@ -210,3 +210,23 @@ def test_bad_event_date_fails(spark):
         validate_events(bad)
     with pytest.raises(Exception):
         read_events(bad).collect()
+
+
+def test_export_and_event_files_on_disk(spark, tmp_path):
+    # made-up export file and event list
+    export = tmp_path / "exports"
+    export.mkdir()
+    lines = ["date;title;text;source", '1.2.2024;"a;b";tekst;S', "", "2.2.2024;t;x y;T"]
+    (export / "export_1.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from corpuslens.sources.events import read_event_file, read_events
+    from corpuslens.sources.exports import read_export_files
+
+    got = read_export_files(spark, str(export)).orderBy("line_no").collect()
+    assert [(r["file_name"], r["line_no"], r["line"]) for r in got] == [
+        ("export_1.csv", i + 1, line) for i, line in enumerate(lines)
+    ]
+    raw = read_articles(read_export_files(spark, str(export))).orderBy("line_no").collect()
+    assert [r["title"] for r in raw] == ["a;b", "t"]
+    (tmp_path / "events.txt").write_text("id;data\nwybory 1;2024-01-10\nx;2024-02-29\n", encoding="utf-8")
+    ev = read_events(read_event_file(spark, str(tmp_path / "events.txt"))).orderBy("event_id").collect()
+    assert [(r["event_id"], r["event_date"].isoformat()) for r in ev] == [("wybory 1", "2024-01-10"), ("x", "2024-02-29")]
