@@ -31,8 +31,9 @@ from corpuslens.operators.terms import (
 from corpuslens.operators.tokens import words
 
 CORPUS = "corpus"
-# Upper bound on the number of outlets in one all-pairs table.
-MAX_PAIR_SOURCES = 5000
+# Upper bound on the number of outlets in one all-pairs table. Each task emits one
+# partial row per ordered pair, so this bounds the shuffle per task (a million rows).
+MAX_PAIR_SOURCES = 1000
 
 
 # --------------------------------------------------------------------------

@@ -35,8 +35,10 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.gram import complete_row_chunks, dense_block, row_blocks
 
-# Largest number of groups whose full covariance is decomposed on the driver.
-MAX_DENSE_GROUPS = 4096
+# Largest number of groups whose full covariance is formed and decomposed on the
+# driver. Each Gram task emits one partial triangle of d (d + 1) / 2 cells, so this
+# also bounds the shuffle per task (about half a million cells).
+MAX_DENSE_GROUPS = 1024
 # Largest number of groups for the iterative method (a d x b block per step).
 MAX_ITERATIVE_GROUPS = 200_000
 
@@ -72,12 +74,12 @@ def _gram_fn(names: Sequence[str]):
                 words += x.shape[0]
         if words == 0:
             return
-        i, j = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
+        i, j = np.triu_indices(d)
         yield pd.DataFrame(
             {
-                "gi": np.concatenate([i.ravel(), np.full(d, -1), [-1]]).astype(np.int32),
-                "gj": np.concatenate([j.ravel(), np.arange(d), [-1]]).astype(np.int32),
-                "value": np.concatenate([gram.ravel(), sums, [float(words)]]),
+                "gi": np.concatenate([i, np.full(d, -1), [-1]]).astype(np.int32),
+                "gj": np.concatenate([j, np.arange(d), [-1]]).astype(np.int32),
+                "value": np.concatenate([gram[i, j], sums, [float(words)]]),
             }
         )
 
@@ -89,7 +91,8 @@ def group_covariance(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``cells`` is ``(word, names, count)`` with non-zero counts and one row
     per (word, group). Pairs of groups without a common word get a
-    non-positive covariance, not a missing row.
+    non-positive covariance, not a missing row. Tasks emit the upper
+    triangle of their partial Gram matrix; the sum is mirrored at the end.
     """
     d = len(names)
     if d == 0:
@@ -109,7 +112,11 @@ def group_covariance(cells: DataFrame, names: Sequence[str]) -> DataFrame:
         F.col("gj").alias("g"), F.col("value").alias("s")
     )
     labels = spark.createDataFrame(list(enumerate(names)), "g int, label string")
-    gram = summed.where(F.col("gi") >= 0)
+    upper = summed.where(F.col("gi") >= 0)
+    mirrored = upper.where(F.col("gi") < F.col("gj")).select(
+        F.col("gj").alias("gi"), F.col("gi").alias("gj"), "value"
+    )
+    gram = upper.unionByName(mirrored)
     si = sums.select(F.col("g").alias("gi"), F.col("s").alias("si"))
     sj = sums.select(F.col("g").alias("gj"), F.col("s").alias("sj"))
     li = labels.select(F.col("g").alias("gi"), F.col("label").alias("group_i"))
