@@ -102,30 +102,65 @@ def current_event_term_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_kl_to_corpus(
-    stream: DataFrame, out: str, checkpoint: str, mode: str = "whitespace", available_now: bool = True
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    mode: str = "whitespace",
+    snapshot_every: int = 10,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each outlet's divergence from the corpus current.
 
     State is the ``(source, word)`` count table, NULL source included (it
     counts for the corpus). After each batch the updated counts are written
     to ``<out>/counts`` and the divergences, which every batch may change,
-    are recomputed from the current counts into ``<out>/kl``.
+    are recomputed from the current counts into ``<out>/kl``. The current
+    counts are the latest snapshot (``<out>/snapshots``, one every
+    ``snapshot_every`` batches) plus the count updates of the batches since,
+    so a batch reads at most ``snapshot_every`` batches of updates rather
+    than the whole history.
     """
+    if snapshot_every < 1:
+        raise ValueError("snapshot_every must be at least 1")
     labelled = stream.select(strip_quotes(F.col("source")).alias("source"), "text")
     counts = term_counts(labelled, ["source"], mode)
-    counts_out = f"{out.rstrip('/')}/counts"
-    kl_out = f"{out.rstrip('/')}/kl"
+    root = out.rstrip("/")
+    counts_out, kl_out, snapshots = f"{root}/counts", f"{root}/kl", f"{root}/snapshots"
 
     def batch(df: DataFrame, bid: int) -> None:
         spark = df.sparkSession
         write_batch(df, counts_out, bid)
-        current = latest_per_key(read_batches(spark, counts_out, up_to=bid), ["source", "word"], ["count"])
+        current = _current_counts(spark, counts_out, snapshots, bid)
+        if (bid + 1) % snapshot_every == 0:
+            write_batch(current, snapshots, bid)
+            current = read_batches(spark, snapshots).where(F.col("batch_id") == bid).drop("batch_id")
         write_batch(kl_to_corpus_table(current), kl_out, bid)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(foreach_batch(batch))
     return run_to_completion(writer, checkpoint, available_now)
 
 
+def _current_counts(spark: SparkSession, counts_out: str, snapshots: str, bid: int) -> DataFrame:
+    """Counts as of batch ``bid``: latest earlier snapshot plus later updates."""
+    base_id = None
+    if _exists(spark, snapshots):
+        base_id = read_batches(spark, snapshots).where(F.col("batch_id") < bid).agg(F.max("batch_id")).first()[0]
+    updates = read_batches(spark, counts_out, up_to=bid)
+    if base_id is None:
+        return latest_per_key(updates, ["source", "word"], ["count"])
+    base = read_batches(spark, snapshots).where(F.col("batch_id") == base_id)
+    recent = updates.where(F.col("batch_id") > base_id)
+    combined = base.unionByName(recent.select(*base.columns))
+    return latest_per_key(combined, ["source", "word"], ["count"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def current_kl_to_corpus(spark: SparkSession, out: str) -> DataFrame:
     """The divergences written by the latest batch."""
     kl = read_batches(spark, f"{out.rstrip('/')}/kl")

@@ -74,7 +74,7 @@ def test_streaming_event_counts_place_late_rows_by_publication_day(spark):
 
 
 def test_streaming_kl_to_corpus(spark):
-    root, arts = _run(spark, lambda s, o, c: jobs.start_kl_to_corpus(s, o, c))
+    root, arts = _run(spark, lambda s, o, c: jobs.start_kl_to_corpus(s, o, c, snapshot_every=2))
     got = {r["source_p"]: r["dkl"] for r in jobs.current_kl_to_corpus(spark, f"{root}/out").collect()}
     want = {r["source_p"]: r["dkl"] for r in div.kl_to_corpus(arts).collect()}
     assert got.keys() == want.keys()
