@@ -389,11 +389,11 @@ def source_pair_overlap(articles: DataFrame, mode: str = "whitespace") -> DataFr
 
 
 # --------------------------------------------------------------------------
-# the original figures: vocabulary-size denominators, two tokenizations
+# legacy figures: vocabulary-size denominators, two tokenizations
 
 
 def kl_to_corpus_compat(articles: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
-    """Divergence of each outlet from the corpus, computed the original way.
+    """Divergence of each outlet from the corpus, computed the legacy way.
 
     P side: tokens split on white space then unquoted (empty words kept),
     ``P_s(w) = c_P(s, w) / V`` with V the number of distinct P-side words
@@ -421,7 +421,7 @@ def kl_to_corpus_compat(articles: DataFrame, sources: Sequence[str] | None = Non
 
 
 def kl_between_sources_compat(articles: DataFrame, source_p: str, source_q: str) -> DataFrame:
-    """Pairwise divergence computed the original way.
+    """Pairwise divergence computed the legacy way.
 
     P: ``source_p`` with white-space-then-unquote tokens, divided by its
     number of distinct such words. Q: ``source_q`` with single-space tokens,

@@ -175,7 +175,7 @@ def corpus_divergence_report(articles: DataFrame, out_dir: str, pair: Sequence[s
 def reference_divergence(
     articles: DataFrame, sources: Sequence[str] = NEWSPAPERS, pair: Sequence[str] = PAIR
 ) -> DataFrame:
-    """The original divergence figures: three outlets against the corpus and one pair."""
+    """The legacy divergence figures: three outlets against the corpus and one pair."""
     corpus_rows = div.kl_to_corpus_compat(articles, sources)
     pair_row = div.kl_between_sources_compat(articles, pair[0], pair[1])
     return corpus_rows.unionByName(pair_row)
