@@ -65,6 +65,7 @@ def test_divergence_compat(arts):
 
 
 def test_divergence_laws(spark, arts):
+    # made-up outlets: identical texts, then disjoint texts
     same = articles_frame(spark, [(1, "1.1.2024", "t", "a b b", "P", None), (2, "1.1.2024", "t", "a b b", "Q", None)])
     assert _dkl(div.kl_between_sources(same, "P", "Q"))[("P", "Q")] == pytest.approx(0.0, abs=1e-12)
     apart = articles_frame(spark, [(1, "1.1.2024", "t", "a", "P", None), (2, "1.1.2024", "t", "b", "Q", None)])

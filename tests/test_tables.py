@@ -67,6 +67,7 @@ def test_merge_batches_equals_direct(spark, odd):
 
 def test_csv_round_trip_keeps_every_value(spark, odd):
     clean = clean_articles(tables.articles(spark, odd))
+    # a made-up row with an empty title, quotes, separators and padding
     extra = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), "", ' a, "b"; c ', None, dt.datetime(2024, 1, 1, 0, 0, 0, 1))],
         clean.schema,

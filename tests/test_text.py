@@ -17,6 +17,7 @@ from corpuslens.sources.exports import (
 )
 from fixtures import T0, articles_frame
 
+# Made-up texts for the tests, with quotes, control characters and odd spacing.
 TEXTS = [
     'a " b',
     None,
@@ -120,6 +121,7 @@ def scan_line(line: str):
     return ("short" if len(fields) < 4 else "loaded"), fields
 
 
+# Made-up export lines for the tests; several are deliberately malformed.
 HAND_LINES = [
     EXPORT_HEADER,
     EXPORT_HEADER + "\r",
@@ -191,6 +193,7 @@ def test_validation_summary_adds_up(spark, odd):
 
 
 def test_day_parsing(spark):
+    # made-up publication days, some deliberately invalid
     rows = [(i, d, "t", "x", "S", T0) for i, d in enumerate(
         ["05.03.2024", "5.3.2024", '"5.3.2024"', "30.02.2024", "2024-03-05", None, "29.02.2024", "1.1.20245"]
     )]
