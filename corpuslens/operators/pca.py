@@ -57,76 +57,107 @@ def sign_normalize(vectors: np.ndarray) -> np.ndarray:
 # exact covariance
 
 
-def _gram_fn(names: Sequence[str]):
-    index = {n: i for i, n in enumerate(names)}
-    d = len(names)
-
+def _gram_fn(max_groups: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((d, d))
-        sums = np.zeros(d)
+        index: dict[str, int] = {}
+        gram = np.zeros((max_groups, max_groups))
+        sums = np.zeros(max_groups)
         words = 0
         for chunk in complete_row_chunks(batches, "word"):
-            for rows, piece in row_blocks(chunk, "word", d):
+            for name in pd.unique(chunk["names"]):
+                if name not in index:
+                    if len(index) == max_groups:
+                        raise ValueError(f"more than {max_groups} groups; use top_components")
+                    index[name] = len(index)
+            k = len(index)
+            for rows, piece in row_blocks(chunk, "word", k):
                 cols = piece["names"].map(index).to_numpy()
-                x = dense_block(rows, cols, piece["count"].to_numpy(dtype=np.float64), d)
-                gram += x.T @ x
-                sums += x.sum(axis=0)
+                x = dense_block(rows, cols, piece["count"].to_numpy(dtype=np.float64), k)
+                gram[:k, :k] += x.T @ x
+                sums[:k] += x.sum(axis=0)
                 words += x.shape[0]
         if words == 0:
             return
-        i, j = np.triu_indices(d)
+        k = len(index)
+        labels = np.array(list(index), dtype=object)
+        i, j = np.triu_indices(k)
+        a, b = labels[i], labels[j]
+        swap = a > b
+        first = np.where(swap, b, a)
+        second = np.where(swap, a, b)
         yield pd.DataFrame(
             {
-                "gi": np.concatenate([i, np.full(d, -1), [-1]]).astype(np.int32),
-                "gj": np.concatenate([j, np.arange(d), [-1]]).astype(np.int32),
-                "value": np.concatenate([gram[i, j], sums, [float(words)]]),
+                "group_i": np.concatenate([first, labels, [None]]),
+                "group_j": np.concatenate([second, np.full(k, None, dtype=object), [None]]),
+                "value": np.concatenate([gram[i, j], sums[:k], [float(words)]]),
             }
         )
 
     return run
 
 
-def group_covariance(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+def group_gram(cells: DataFrame, max_groups: int = MAX_DENSE_GROUPS) -> DataFrame:
+    """Summed Gram partials: ``(group_i, group_j, value)``, persisted.
+
+    Rows with both labels hold ``sum over words x_i x_j`` for ``group_i <=
+    group_j``; rows with only ``group_i`` hold its column sum; the row with
+    neither holds the number of words. Tasks index the groups they meet, so
+    no pass over the data is needed to list the groups first. The result
+    has at most ``d (d + 3) / 2 + 1`` rows and is persisted because the
+    labels, the covariance and the decomposition all read it.
+    """
+    partials = (
+        cells.select("word", "names", "count")
+        .repartition("word")
+        .sortWithinPartitions("word")
+        .mapInPandas(_gram_fn(max_groups), "group_i string, group_j string, value double")
+    )
+    return partials.groupBy("group_i", "group_j").agg(F.sum("value").alias("value")).persist()
+
+
+def gram_names(gram: DataFrame, max_groups: int = MAX_DENSE_GROUPS) -> list[str]:
+    """Sorted group labels of a :func:`group_gram` result, bounded by ``max_groups``."""
+    rows = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNull()).select("group_i").toArrow()
+    names = sorted(rows.column("group_i").to_pylist())
+    if len(names) > max_groups:
+        raise ValueError(f"{len(names)} groups exceed the dense limit of {max_groups}; use top_components")
+    return names
+
+
+def group_covariance(cells: DataFrame, names: Sequence[str] | None = None, gram: DataFrame | None = None) -> DataFrame:
     """``(group_i, group_j, cov)`` for every ordered pair of groups.
 
     ``cells`` is ``(word, names, count)`` with non-zero counts and one row
     per (word, group). Pairs of groups without a common word get a
     non-positive covariance, not a missing row. Tasks emit the upper
     triangle of their partial Gram matrix; the sum is mirrored at the end.
+    ``names`` is accepted for symmetry with the other functions; the groups
+    are those present in ``cells``. Pass ``gram`` to reuse a
+    :func:`group_gram` result.
     """
-    d = len(names)
-    if d == 0:
-        raise ValueError("no groups to compare")
-    if d > MAX_DENSE_GROUPS:
-        raise ValueError(f"{d} groups exceed the dense limit of {MAX_DENSE_GROUPS}; use top_components")
-    spark = cells.sparkSession
-    partials = (
-        cells.select("word", "names", "count")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInPandas(_gram_fn(names), "gi int, gj int, value double")
+    gram = gram if gram is not None else group_gram(cells)
+    names = list(names) if names is not None else gram_names(gram)
+    n = gram.where(F.col("group_i").isNull() & F.col("group_j").isNull()).select("value").scalar()
+    sums = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNull()).select(
+        F.col("group_i").alias("g"), F.col("value").alias("s")
     )
-    summed = partials.groupBy("gi", "gj").agg(F.sum("value").alias("value"))
-    n = summed.where(F.col("gi") == -1).where(F.col("gj") == -1).select("value").scalar()
-    sums = summed.where((F.col("gi") == -1) & (F.col("gj") >= 0)).select(
-        F.col("gj").alias("g"), F.col("value").alias("s")
+    upper = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNotNull())
+    mirrored = upper.where(F.col("group_i") < F.col("group_j")).select(
+        F.col("group_j").alias("group_i"), F.col("group_i").alias("group_j"), "value"
     )
-    labels = spark.createDataFrame(list(enumerate(names)), "g int, label string")
-    upper = summed.where(F.col("gi") >= 0)
-    mirrored = upper.where(F.col("gi") < F.col("gj")).select(
-        F.col("gj").alias("gi"), F.col("gi").alias("gj"), "value"
+    full = upper.unionByName(mirrored)
+    # every ordered pair: each group expanded over the (bounded) label list
+    grid = sums.select(
+        F.col("g").alias("group_i"),
+        F.col("s").alias("si"),
+        F.explode(F.array(*[F.lit(x) for x in names])).alias("group_j"),
     )
-    gram = upper.unionByName(mirrored)
-    si = sums.select(F.col("g").alias("gi"), F.col("s").alias("si"))
-    sj = sums.select(F.col("g").alias("gj"), F.col("s").alias("sj"))
-    li = labels.select(F.col("g").alias("gi"), F.col("label").alias("group_i"))
-    lj = labels.select(F.col("g").alias("gj"), F.col("label").alias("group_j"))
-    cov = (F.col("value") * n - F.col("si") * F.col("sj")) / (n * n)
+    sj = sums.select(F.col("g").alias("group_j"), F.col("s").alias("sj"))
+    value = F.coalesce(F.col("value"), F.lit(0.0))
+    cov = (value * n - F.col("si") * F.col("sj")) / (n * n)
     return (
-        gram.join(F.broadcast(si), "gi")
-        .join(F.broadcast(sj), "gj")
-        .join(F.broadcast(li), "gi")
-        .join(F.broadcast(lj), "gj")
+        grid.join(F.broadcast(sj), "group_j")
+        .join(full, ["group_i", "group_j"], "left")
         .select("group_i", "group_j", (cov + F.lit(0.0)).alias("cov"))
     )
 

@@ -316,14 +316,20 @@ def event_window_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 # principal components
 
 
+def _gram(spark: SparkSession, tables_dir: str):
+    cells = ev.group_cells(_event_counts(spark, tables_dir))
+    gram = pca.group_gram(cells)
+    return cells, gram, pca.gram_names(gram)
+
+
 def event_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells, names = _cells_and_names(spark, tables_dir)
-    return pca.group_covariance(cells, names)
+    cells, gram, names = _gram(spark, tables_dir)
+    return pca.group_covariance(cells, names, gram)
 
 
 def _decomposition(spark: SparkSession, tables_dir: str):
-    cells, names = _cells_and_names(spark, tables_dir)
-    return cells, pca.decompose(pca.group_covariance(cells, names), names, k=2)
+    cells, gram, names = _gram(spark, tables_dir)
+    return cells, pca.decompose(pca.group_covariance(cells, names, gram), names, k=2)
 
 
 def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,10 +141,11 @@ def event_pca_report(
     counts = ev.event_term_counts(articles, calendar, sources).persist()
     try:
         cells = ev.group_cells(counts)
-        names = ev.group_names(cells, pca.MAX_DENSE_GROUPS)
+        gram = pca.group_gram(cells)
+        names = pca.gram_names(gram)
         if len(names) < k:
             raise ValueError(f"event PCA needs at least {k} groups; found {len(names)}")
-        dec = pca.decompose(pca.group_covariance(cells, names), names, k)
+        dec = pca.decompose(pca.group_covariance(cells, names, gram), names, k)
         spark = articles.sparkSession
         loadings = pca.xy_frame(spark, names, dec.vectors)
         write_csv_report(loadings, f"{out_dir}/pca_loadings", single_file=True)
