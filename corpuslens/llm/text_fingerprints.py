@@ -42,8 +42,9 @@ class TextHasher:
         if len(self.words) > _KNOWN_WORDS:
             self.words.clear()
         known = self.words
-        for word in set(words) - known.keys():
-            known[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        for word in words:
+            if word not in known:
+                known[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
         hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         if len(hashes) > 1:
             hashes = _mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])
