@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``root`` is the smallest node of the component. Self-links, repeated links
     and links with a NULL end are ignored; no links give no rows.
     """
-    links = _ordered(links.select("a", "b"))
+    links = staged(_ordered(links.select("a", "b")), "component-links")
     before = None
     for _ in range(MAX_ROUNDS):
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

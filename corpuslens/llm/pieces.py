@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-BLOCK_LETTERS = 1 << 19
+BLOCK_LETTERS = 1 << 18  # letters of different words in one suffix array
+BATCH_LETTERS = 1 << 24  # letters of text encoded together; bounds a task's memory
 _CACHE_SLOTS = 1 << 21
 _PACK = 4  # letters in a 64-bit sort key
 
@@ -365,10 +366,11 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     @F.pandas_udf("pieces array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
-        for texts in batches:
-            ids = encoder.encode(texts.tolist())
-            decoded = [decode(i, shared.value) for i in ids]
-            yield pd.DataFrame({"pieces": ids, "decoded": decoded})
+        for batch in batches:
+            block = batch.str.len().fillna(0).cumsum() // BATCH_LETTERS
+            for _, texts in batch.groupby(block.to_numpy()):
+                ids = encoder.encode([t if isinstance(t, str) else None for t in texts])
+                yield pd.DataFrame({"pieces": ids, "decoded": [decode(i, shared.value) for i in ids]})
 
     return (
         docs.select("doc_id", "text", encode("text").alias("found"))
