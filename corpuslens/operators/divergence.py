@@ -409,11 +409,12 @@ def kl_to_corpus_compat(articles: DataFrame, sources: Sequence[str] | None = Non
     )
     q = _as(corpus_distribution(corpus_counts_from(labelled_term_counts(articles, "space"))), "q")
     result = divergence(p, q, ["source_p"]).select("source_p", "dkl")
-    names = clean_articles(articles).select(F.col("source").alias("source_p")).where(
-        F.col("source_p").isNotNull()
-    )
     if sources is not None:
-        names = names.where(F.col("source_p").isin(list(sources)))
+        names = articles.sparkSession.createDataFrame([(s,) for s in sources], "source_p string")
+    else:
+        names = clean_articles(articles).select(F.col("source").alias("source_p")).where(
+            F.col("source_p").isNotNull()
+        )
     keys = names.distinct()
     return keys.join(result, "source_p", "left").select(
         "source_p", F.lit(CORPUS).alias("source_q"), "dkl"

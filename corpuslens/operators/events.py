@@ -195,3 +195,21 @@ def event_window_divergence(counts: DataFrame) -> DataFrame:
         F.col("shared_words").cast("bigint").alias("shared_words"),
         F.coalesce(F.col("_m") / ne, F.lit(0.0)).alias("shared_mass"),
     )
+
+
+def event_window_divergence_to_corpus(counts: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Divergence of each (source, event window) from the whole corpus.
+
+    ``counts`` are event-window counts and ``corpus`` is ``(word, prob)`` over
+    all articles, so every word of a window has a probability. One join on the
+    word, then one aggregation per window::
+
+        dkl = sum c (ln c - ln q) / N - ln N
+    """
+    c = F.col("count")
+    groups = counts.groupBy("source", "event", "word").agg(F.sum("count").alias("count"))
+    sums = groups.join(corpus, "word").groupBy("source", "event").agg(
+        F.sum(c * (F.ln(c) - F.ln("prob"))).alias("_a"), F.sum(c).cast("bigint").alias("tokens")
+    )
+    n = F.col("tokens")
+    return sums.select("source", "event", (F.col("_a") / n - F.ln(n)).alias("dkl"), "tokens")

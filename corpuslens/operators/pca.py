@@ -344,6 +344,8 @@ def top_components(
             if np.all(resid <= tol * max(abs(theta[0]), 1e-300)):
                 break
             v, _ = np.linalg.qr(cz @ u)
+        else:
+            raise RuntimeError(f"{k} components did not converge in {max_iter} steps")
         return values, sign_normalize(ritz / np.linalg.norm(ritz, axis=0))
     finally:
         indexed.unpersist()

@@ -203,3 +203,25 @@ def daily_source_volume(articles: DataFrame, mode: str = "whitespace") -> DataFr
         F.sum(token_count(F.col("text"), mode)).cast("bigint").alias("tokens"),
         F.count_distinct("doc_id").alias("distinct_docs"),
     )
+
+
+def weekly_source_volume(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
+    """Articles, tokens and distinct doc ids per source and ISO week of publication.
+
+    ``week_start`` is the week's Monday; ``iso_year`` is the year of its Thursday.
+    """
+    clean = clean_articles(articles).where(F.col("source").isNotNull() & F.col("pub_date").isNotNull())
+    weekly = clean.groupBy("source", F.trunc("pub_date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.sum(token_count(F.col("text"), mode)).cast("bigint").alias("tokens"),
+        F.count_distinct("doc_id").alias("distinct_docs"),
+    )
+    return weekly.select(
+        "source",
+        "week_start",
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "articles",
+        "tokens",
+        "distinct_docs",
+    )

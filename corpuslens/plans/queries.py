@@ -172,6 +172,10 @@ def daily_source_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.daily_source_volume(_articles(spark, tables_dir))
 
 
+def weekly_source_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.weekly_source_volume(_articles(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # distributions and divergence
 
@@ -312,6 +316,12 @@ def event_window_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.event_window_divergence(_event_counts(spark, tables_dir))
 
 
+def event_window_divergence_to_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each outlet's word use around an event lies from the corpus."""
+    counts = _event_counts(spark, tables_dir, sources=None)
+    return ev.event_window_divergence_to_corpus(counts, word_distribution_corpus(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # principal components
 
@@ -327,9 +337,9 @@ def event_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pca.group_covariance(cells, names, gram)
 
 
-def _decomposition(spark: SparkSession, tables_dir: str):
+def _decomposition(spark: SparkSession, tables_dir: str, k: int = 2):
     cells, gram, names = _gram(spark, tables_dir)
-    return cells, pca.decompose(pca.group_covariance(cells, names, gram), names, k=2)
+    return cells, pca.decompose(pca.group_covariance(cells, names, gram), names, k=k)
 
 
 def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +353,7 @@ def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pca_variance_explained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, dec = _decomposition(spark, tables_dir)
+    _, dec = _decomposition(spark, tables_dir, k=1)
     return pca.variance_frame(spark, dec)
 
 
@@ -363,7 +373,7 @@ def event_pca_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_pca_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top two components over every outlet's event groups, iteratively."""
     cells, names = _cells_and_names(spark, tables_dir, sources=None, max_groups=pca.MAX_ITERATIVE_GROUPS)
-    values, vectors = pca.top_components(cells, names, k=2)
+    values, vectors = pca.top_components(cells, names, k=k)
     return pca.xy_frame(spark, names, vectors, values)
 
 

@@ -40,7 +40,9 @@ TOPIC_REPORT_SCHEMA = T.StructType(
 
 
 def _safe_name(label: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in label)
+    """A folder name that no other label has; ``~`` and hex digits stand for unsafe characters."""
+    safe = lambda i, ch: ch.isalnum() or ch == "-" or (i and ch in "_.")
+    return "".join(ch if safe(i, ch) else f"~{ord(ch):x}~" for i, ch in enumerate(label))
 
 
 # --------------------------------------------------------------------------

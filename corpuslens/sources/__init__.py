@@ -10,7 +10,6 @@ from corpuslens.sources.exports import (
     read_articles,
     read_export_files,
     validation_summary,
-    write_ingest,
 )
 from corpuslens.sources.tables import read_table
 
@@ -28,5 +27,4 @@ __all__ = [
     "validate_events",
     "validation_summary",
     "write_csv_report",
-    "write_ingest",
 ]

@@ -11,6 +11,8 @@ reading back uses multi-line mode.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +29,7 @@ _OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
 }
 
 
@@ -42,5 +45,6 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> Non
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_csv_report` with ``schema``."""
-    options = dict(_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="", nullValue="\u0000")
+    # A NULL is an unquoted empty field. The reader wants a text to stand for it, which no value may equal.
+    options = dict(_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="", nullValue=uuid.uuid4().hex)
     return spark.read.options(**options).schema(schema).csv(path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from corpuslens.sources.exports import source_file_name
 from corpuslens.sources.tables import ARTICLES_SCHEMA
 
 
@@ -32,9 +33,7 @@ def export_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir)
-    return files.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), "value"
-    )
+    return files.select(source_file_name().alias("file_name"), "value")
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -31,6 +31,7 @@ from corpuslens.operators.events import join_event_windows
 from corpuslens.operators.terms import term_counts
 from corpuslens.sources.exports import article_file_ingest, export_file_lines
 from corpuslens.streaming.common import (
+    batch_path,
     foreach_batch,
     latest_per_key,
     read_batches,
@@ -133,7 +134,7 @@ def start_kl_to_corpus(
         current = _current_counts(spark, counts_out, snapshots, bid)
         if (bid + 1) % snapshot_every == 0:
             write_batch(current, snapshots, bid)
-            current = read_batches(spark, snapshots).where(F.col("batch_id") == bid).drop("batch_id")
+            current = spark.read.parquet(batch_path(snapshots, bid))
         write_batch(kl_to_corpus_table(current), kl_out, bid)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(foreach_batch(batch))
@@ -142,23 +143,21 @@ def start_kl_to_corpus(
 
 def _current_counts(spark: SparkSession, counts_out: str, snapshots: str, bid: int) -> DataFrame:
     """Counts as of batch ``bid``: latest earlier snapshot plus later updates."""
-    base_id = None
-    if _exists(spark, snapshots):
-        base_id = read_batches(spark, snapshots).where(F.col("batch_id") < bid).agg(F.max("batch_id")).first()[0]
+    base_id = max((b for b in _finished_batches(spark, snapshots) if b < bid), default=None)
     updates = read_batches(spark, counts_out, up_to=bid)
     if base_id is None:
         return latest_per_key(updates, ["source", "word"], ["count"])
-    base = read_batches(spark, snapshots).where(F.col("batch_id") == base_id)
+    base = spark.read.parquet(batch_path(snapshots, base_id)).withColumn("batch_id", F.lit(base_id))
     recent = updates.where(F.col("batch_id") > base_id)
     combined = base.unionByName(recent.select(*base.columns))
     return latest_per_key(combined, ["source", "word"], ["count"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batch folders whose write was completed; a stop may leave others half-written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [int(f.getPath().getParent().getName().partition("=")[2]) for f in found]
 
 
 def current_kl_to_corpus(spark: SparkSession, out: str) -> DataFrame:

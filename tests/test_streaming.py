@@ -120,3 +120,15 @@ def test_export_stream_equals_batch_load(spark):
     good, bad = article_file_ingest(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
     _same(jobs.current_ingested(spark, f"{root}/out"), good)
     _same(common.read_batches(spark, f"{root}/bad").drop("batch_id"), bad)
+
+
+def test_unfinished_snapshots_are_ignored(spark, tmp_path):
+    """A stop in the first snapshot write leaves a folder without data."""
+    counts = spark.createDataFrame([("a", "w", 3)], "source string, word string, count long")
+    common.write_batch(counts, f"{tmp_path}/counts", 0)
+    os.makedirs(f"{tmp_path}/snapshots/batch_id=0/_temporary")
+    now = jobs._current_counts(spark, f"{tmp_path}/counts", f"{tmp_path}/snapshots", 1)
+    assert [(r.source, r.word, r["count"]) for r in now.collect()] == [("a", "w", 3)]
+    common.write_batch(counts, f"{tmp_path}/snapshots", 0)
+    now = jobs._current_counts(spark, f"{tmp_path}/counts", f"{tmp_path}/snapshots", 1)
+    assert [(r.source, r.word, r["count"]) for r in now.collect()] == [("a", "w", 3)]

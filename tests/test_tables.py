@@ -118,3 +118,15 @@ def test_divergence_plans_have_no_nested_loops_and_tokenize_once(spark, sf001):
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
         final = plan.split("== Initial Plan ==")[0]
         assert final.count("Generate ") == 1, name
+
+
+def test_csv_timestamps_are_utc_and_nul_text_survives(spark, tmp_path):
+    df = spark.createDataFrame([("\x00", dt.datetime(2024, 5, 1, 12))], "text string, at timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        write_csv_report(df, str(tmp_path / "r"))
+        assert "Z" in "".join(p.read_text() for p in (tmp_path / "r").glob("part-*"))
+        assert read_csv_report(spark, str(tmp_path / "r"), df.schema).collect() == df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -13,6 +13,7 @@ from corpuslens.sources.exports import (
     article_file_ingest,
     classify_export_lines,
     read_articles,
+    read_export_files,
     validation_summary,
 )
 from fixtures import T0, articles_frame
@@ -233,3 +234,14 @@ def test_export_and_event_files_on_disk(spark, tmp_path):
     (tmp_path / "events.txt").write_text("id;data\nwybory 1;2024-01-10\nx;2024-02-29\n", encoding="utf-8")
     ev = read_events(read_event_file(spark, str(tmp_path / "events.txt"))).orderBy("event_id").collect()
     assert [(r["event_id"], r["event_date"].isoformat()) for r in ev] == [("wybory 1", "2024-01-10"), ("x", "2024-02-29")]
+
+
+def test_line_with_very_many_separators(spark):
+    lines = spark.createDataFrame([("f.csv", 1, "1.2.2024;t;a b;X" + ";" * 100_000)], "file_name string, line_no long, line string")
+    assert [tuple(r)[-4:] for r in read_articles(lines).collect()] == [("1.2.2024", "t", "a b", "X")]
+
+
+def test_export_file_names_are_decoded(spark, tmp_path):
+    name = "export a%20b+c.csv"
+    (tmp_path / name).write_text("date;title;text;source\n1.2.2024;t;a b;X\n")
+    assert {r.file_name for r in read_export_files(spark, str(tmp_path)).collect()} == {name}
