@@ -10,9 +10,8 @@ partitions plus the number of groups.
 
 The positioned rows are read twice (to count blocks and to number rows), and
 a range partitioner samples its input, so two evaluations could disagree.
-The positioned rows are therefore materialized once: a reliable checkpoint
-in the session's checkpoint folder, or a persisted copy when none is set.
-Both survive lost executors; neither is a local checkpoint.
+The positioned rows are therefore materialized once, as a reliable checkpoint
+in the session's checkpoint folder, which survives lost executors.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.session import checkpoint_dir, ensure_checkpoint_dir
+from corpuslens.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -67,13 +66,6 @@ def dense_index(
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once so that every later read sees the same rows.
-
-    Uses a reliable checkpoint when ``spark.checkpoint.dir`` is set (or in
-    local mode), and otherwise persists to memory and disk.
-    """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) or spark.sparkContext.master.startswith("local"):
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Compute ``df`` once, as a reliable checkpoint, so that every later read sees the same rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,15 +12,15 @@ covered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.operators.cleaning import clean_articles
-from corpuslens.operators.gram import complete_row_chunks, dense_block, row_blocks
+from corpuslens.operators.dense import materialize
+from corpuslens.operators.gram import column_pair_sums, every_pair
 from corpuslens.functions.text import strip_quotes
 from corpuslens.operators.terms import (
     corpus_counts_from,
@@ -31,9 +31,6 @@ from corpuslens.operators.terms import (
 from corpuslens.operators.tokens import words
 
 CORPUS = "corpus"
-# Upper bound on the number of outlets in one all-pairs table. Each task emits one
-# partial row per ordered pair, so this bounds the shuffle per task (a million rows).
-MAX_PAIR_SOURCES = 1000
 
 
 # --------------------------------------------------------------------------
@@ -259,106 +256,42 @@ def monthly_divergence_to_corpus(articles: DataFrame, mode: str = "whitespace")
 # all pairs of outlets
 
 
-def _pair_sums_fn(sources: list[str]):
-    index = {s: i for i, s in enumerate(sources)}
-    n = len(sources)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        clogc = np.zeros((n, n))
-        clogq = np.zeros((n, n))
-        mass = np.zeros((n, n))
-        shared = np.zeros((n, n))
-        totals = np.zeros(n)
-        sizes = np.zeros(n)
-        seen = False
-        for chunk in complete_row_chunks(batches, "word"):
-            for rows, piece in row_blocks(chunk, "word", n):
-                seen = True
-                cols = piece["source"].map(index).to_numpy()
-                count = dense_block(rows, cols, piece["count"].to_numpy(dtype=np.float64), n)
-                present = (count > 0).astype(np.float64)
-                logc = np.zeros_like(count)
-                np.log(count, out=logc, where=count > 0)
-                clogc += (count * logc).T @ present
-                clogq += count.T @ logc
-                mass += count.T @ present
-                shared += present.T @ present
-                totals += count.sum(axis=0)
-                sizes += present.sum(axis=0)
-        if not seen:
-            return
-        a, b = np.meshgrid(np.arange(n), np.arange(n), indexing="ij")
-        a, b = a.ravel(), b.ravel()
-        names = np.array(sources, dtype=object)
-        yield pd.DataFrame(
-            {
-                "source_p": names[a],
-                "source_q": names[b],
-                "clogc": clogc.ravel(),
-                "clogq": clogq.ravel(),
-                "mass": mass.ravel(),
-                "shared": shared.ravel().round().astype(np.int64),
-                "n_p": totals[a],
-                "n_q": totals[b],
-                "v_p": sizes[a].round().astype(np.int64),
-                "v_q": sizes[b].round().astype(np.int64),
-            }
-        )
-
-    return run
+def _pair_products(p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sums over shared words of ``c_p ln c_p``, ``c_p ln c_q``, ``c_p`` and 1."""
+    log_p, log_q = (np.log(np.maximum(c, 1.0)) for c in (p, q))
+    in_p, in_q = ((c > 0).astype(np.float64) for c in (p, q))
+    return (p * log_p).T @ in_q, p.T @ log_q, p.T @ in_q, in_p.T @ in_q
 
 
-def source_pair_sums(counts: DataFrame, max_sources: int = MAX_PAIR_SOURCES) -> DataFrame:
+def source_pair_sums(counts: DataFrame) -> DataFrame:
     """Per ordered pair of sources, divergence and overlap over shared words.
 
     ``counts`` is ``(source, word, count)`` with positive counts. One pass
-    over the counts: each task turns runs of whole word rows into dense
-    word x source blocks and accumulates, for every pair ``(p, q)``, the sums
-    over words both use of ``c_p ln c_p``, ``c_p ln c_q``, ``c_p`` and 1,
-    plus every source's token total ``N`` and vocabulary size ``V``. Then::
+    over the counts gives, for every pair ``(p, q)``, the sums over words both
+    use of ``c_p ln c_p``, ``c_p ln c_q``, ``c_p`` and 1; a source paired with
+    itself has its token total ``N`` and vocabulary size ``V``. Then::
 
         dkl(p, q) = (sum c_p ln c_p - sum c_p ln c_q) / N_p + (ln N_q - ln N_p) * sum c_p / N_p
 
     which is ``sum P ln(P / Q)`` over shared words with ``P = c_p / N_p`` and
     ``Q = c_q / N_q``. Returns ``(source_p, source_q, dkl, shared_words,
     shared_mass, words_p, words_q)`` for every ordered pair including the
-    diagonal; ``dkl`` is NULL when no word is shared. The source list is
-    collected to index the blocks and is bounded by ``max_sources``.
+    diagonal; ``dkl`` is NULL when no word is shared.
     """
-    sources = sorted(r[0] for r in counts.select("source").distinct().collect())
-    if len(sources) > max_sources:
-        raise ValueError(f"{len(sources)} sources exceed the pairwise limit of {max_sources}")
-    schema = (
-        "source_p string, source_q string, clogc double, clogq double, mass double, shared bigint, "
-        "n_p double, n_q double, v_p bigint, v_q bigint"
-    )
-    if not sources:
-        return counts.sparkSession.createDataFrame(
-            [], "source_p string, source_q string, dkl double, shared_words bigint, shared_mass double, "
-            "words_p bigint, words_q bigint"
-        )
-    partials = (
-        counts.select("source", "word", "count")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInPandas(_pair_sums_fn(sources), schema)
+    sums = materialize(column_pair_sums(counts, "source", _pair_products, ["clogc", "clogq", "mass", "shared"]))
+    singles = sums.where("label_a = label_b").select(
+        F.col("label_a").alias("label"), F.col("mass").alias("n"), F.col("shared").cast("bigint").alias("words")
     )
-    summed = partials.groupBy("source_p", "source_q").agg(
-        *[F.sum(c).alias(c) for c in ("clogc", "clogq", "mass", "n_p", "n_q")],
-        F.sum("shared").cast("bigint").alias("shared_words"),
-        F.sum("v_p").cast("bigint").alias("words_p"),
-        F.sum("v_q").cast("bigint").alias("words_q"),
-    )
-    n_p, n_q = F.col("n_p"), F.col("n_q")
+    n_p, n_q = F.col("n_a"), F.col("n_b")
     dkl = (F.col("clogc") - F.col("clogq")) / n_p + (F.ln(n_q) - F.ln(n_p)) * F.col("mass") / n_p
-    return summed.select(
-        "source_p",
-        "source_q",
-        F.when(F.col("shared_words") > 0, dkl).alias("dkl"),
-        "shared_words",
-        (F.col("mass") / n_p).alias("shared_mass"),
-        "words_p",
-        "words_q",
+    return every_pair(singles, sums).select(
+        F.col("label_a").alias("source_p"),
+        F.col("label_b").alias("source_q"),
+        dkl.alias("dkl"),
+        F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared_words"),
+        F.coalesce(F.col("mass") / n_p, F.lit(0.0)).alias("shared_mass"),
+        F.col("words_a").alias("words_p"),
+        F.col("words_b").alias("words_q"),
     )
 
 

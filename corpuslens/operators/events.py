@@ -94,22 +94,20 @@ def group_cells(counts: DataFrame) -> DataFrame:
     )
 
 
-def group_names(cells: DataFrame, max_groups: int) -> list[str]:
-    """Sorted distinct group labels; their number is bounded by ``max_groups``."""
-    names = sorted(r[0] for r in cells.select("names").distinct().collect())
-    if len(names) > max_groups:
-        raise ValueError(f"{len(names)} groups exceed the limit of {max_groups}")
-    return names
+def group_names(cells: DataFrame) -> list[str]:
+    """Sorted distinct group labels."""
+    return sorted(r[0] for r in cells.select("names").distinct().collect())
 
 
-def event_term_matrix(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+def event_term_matrix(cells: DataFrame) -> DataFrame:
     """Zero-filled long matrix ``(word, names, count)``: every word x every group.
 
     Each word's non-zero cells are gathered into a map (bounded by the
-    number of groups) and the word is expanded over the given group labels,
-    so the zero cells are generated without a join against a cartesian grid.
+    number of groups) and the word is expanded over all group labels, so the
+    zero cells are generated without a join against a cartesian grid. ``cells``
+    is read twice.
     """
-    labels = F.array(*[F.lit(n) for n in names])
+    labels = cells.agg(F.collect_set("names")).scalar()
     per_word = cells.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("names", "count"))).alias("_m")
     )

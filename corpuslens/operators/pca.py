@@ -7,16 +7,14 @@ cells included)::
 
     C_ij = G_ij / n - S_i S_j / n^2,   G = X^T X,  S = column sums.
 
-Two strategies:
-
-* :func:`group_covariance` computes G exactly with block Gram products
-  (see :mod:`corpuslens.operators.gram`); only the d x d result leaves the
-  executors. It serves the covariance table, all eigenvalues and the
-  loadings when d is moderate.
+* :func:`group_covariance` computes G exactly with block products (see
+  :mod:`corpuslens.operators.gram`). It serves the covariance table and, through
+  :func:`decompose`, the list of all d eigenvalues, for which the d x d matrix
+  must fit on the driver.
 * :func:`top_components` never forms C. It runs subspace iteration with
   Rayleigh-Ritz steps; each step is one Spark job over the cached sparse
   cells computing ``X^T (X V)`` task by task, and only a d x b block comes
-  back. It serves thousands of groups.
+  back. It serves loadings and scores for any number of groups.
 
 Eigenvectors are unit length and signed so that their largest-magnitude
 entry is positive (the earlier group in label order wins a tie).
@@ -24,7 +22,7 @@ entry is positive (the earlier group in label order wins a tie).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,14 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators.gram import complete_row_chunks, dense_block, row_blocks
-
-# Largest number of groups whose full covariance is formed and decomposed on the
-# driver. Each Gram task emits one partial triangle of d (d + 1) / 2 cells, so this
-# also bounds the shuffle per task (about half a million cells).
-MAX_DENSE_GROUPS = 1024
-# Largest number of groups for the iterative method (a d x b block per step).
-MAX_ITERATIVE_GROUPS = 200_000
+from corpuslens.operators.dense import materialize
+from corpuslens.operators.events import group_names
+from corpuslens.operators.gram import column_pair_sums, every_pair
 
 
 def sign_normalize(vectors: np.ndarray) -> np.ndarray:
@@ -57,132 +50,48 @@ def sign_normalize(vectors: np.ndarray) -> np.ndarray:
 # exact covariance
 
 
-def _gram_fn(max_groups: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index: dict[str, int] = {}
-        gram = np.zeros((max_groups, max_groups))
-        sums = np.zeros(max_groups)
-        words = 0
-        for chunk in complete_row_chunks(batches, "word"):
-            for name in pd.unique(chunk["names"]):
-                if name not in index:
-                    if len(index) == max_groups:
-                        raise ValueError(f"more than {max_groups} groups; use top_components")
-                    index[name] = len(index)
-            k = len(index)
-            for rows, piece in row_blocks(chunk, "word", k):
-                cols = piece["names"].map(index).to_numpy()
-                x = dense_block(rows, cols, piece["count"].to_numpy(dtype=np.float64), k)
-                gram[:k, :k] += x.T @ x
-                sums[:k] += x.sum(axis=0)
-                words += x.shape[0]
-        if words == 0:
-            return
-        k = len(index)
-        labels = np.array(list(index), dtype=object)
-        i, j = np.triu_indices(k)
-        a, b = labels[i], labels[j]
-        swap = a > b
-        first = np.where(swap, b, a)
-        second = np.where(swap, a, b)
-        yield pd.DataFrame(
-            {
-                "group_i": np.concatenate([first, labels, [None]]),
-                "group_j": np.concatenate([second, np.full(k, None, dtype=object), [None]]),
-                "value": np.concatenate([gram[i, j], sums[:k], [float(words)]]),
-            }
-        )
-
-    return run
-
-
-def group_gram(cells: DataFrame, max_groups: int = MAX_DENSE_GROUPS) -> DataFrame:
-    """Summed Gram partials: ``(group_i, group_j, value)``, persisted.
-
-    Rows with both labels hold ``sum over words x_i x_j`` for ``group_i <=
-    group_j``; rows with only ``group_i`` hold its column sum; the row with
-    neither holds the number of words. Tasks index the groups they meet, so
-    no pass over the data is needed to list the groups first. The result
-    has at most ``d (d + 3) / 2 + 1`` rows and is persisted because the
-    labels, the covariance and the decomposition all read it.
-    """
-    partials = (
-        cells.select("word", "names", "count")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInPandas(_gram_fn(max_groups), "group_i string, group_j string, value double")
-    )
-    return partials.groupBy("group_i", "group_j").agg(F.sum("value").alias("value")).persist()
-
-
-def gram_names(gram: DataFrame, max_groups: int = MAX_DENSE_GROUPS) -> list[str]:
-    """Sorted group labels of a :func:`group_gram` result, bounded by ``max_groups``."""
-    rows = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNull()).select("group_i").toArrow()
-    names = sorted(rows.column("group_i").to_pylist())
-    if len(names) > max_groups:
-        raise ValueError(f"{len(names)} groups exceed the dense limit of {max_groups}; use top_components")
-    return names
+def _count_products(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray]:
+    return (x.T @ y,)
 
 
-def group_covariance(cells: DataFrame, names: Sequence[str] | None = None, gram: DataFrame | None = None) -> DataFrame:
+def group_covariance(cells: DataFrame) -> DataFrame:
     """``(group_i, group_j, cov)`` for every ordered pair of groups.
 
     ``cells`` is ``(word, names, count)`` with non-zero counts and one row
     per (word, group). Pairs of groups without a common word get a
-    non-positive covariance, not a missing row. Tasks emit the upper
-    triangle of their partial Gram matrix; the sum is mirrored at the end.
-    ``names`` is accepted for symmetry with the other functions; the groups
-    are those present in ``cells``. Pass ``gram`` to reuse a
-    :func:`group_gram` result.
+    non-positive covariance, not a missing row.
     """
-    gram = gram if gram is not None else group_gram(cells)
-    names = list(names) if names is not None else gram_names(gram)
-    n = gram.where(F.col("group_i").isNull() & F.col("group_j").isNull()).select("value").scalar()
-    sums = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNull()).select(
-        F.col("group_i").alias("g"), F.col("value").alias("s")
+    gram = materialize(column_pair_sums(cells, "names", _count_products, ["value"], totals=True))
+    n = gram.where("label_a is null and label_b is null").select("value").scalar()
+    singles = gram.where("label_a is not null and label_b is null").select(
+        F.col("label_a").alias("label"), F.col("value").alias("sum")
     )
-    upper = gram.where(F.col("group_i").isNotNull() & F.col("group_j").isNotNull())
-    mirrored = upper.where(F.col("group_i") < F.col("group_j")).select(
-        F.col("group_j").alias("group_i"), F.col("group_i").alias("group_j"), "value"
-    )
-    full = upper.unionByName(mirrored)
-    # every ordered pair: each group expanded over the (bounded) label list
-    grid = sums.select(
-        F.col("g").alias("group_i"),
-        F.col("s").alias("si"),
-        F.explode(F.array(*[F.lit(x) for x in names])).alias("group_j"),
-    )
-    sj = sums.select(F.col("g").alias("group_j"), F.col("s").alias("sj"))
-    value = F.coalesce(F.col("value"), F.lit(0.0))
-    cov = (value * n - F.col("si") * F.col("sj")) / (n * n)
-    return (
-        grid.join(F.broadcast(sj), "group_j")
-        .join(full, ["group_i", "group_j"], "left")
-        .select("group_i", "group_j", (cov + F.lit(0.0)).alias("cov"))
+    cov = (F.coalesce("value", F.lit(0.0)) * n - F.col("sum_a") * F.col("sum_b")) / (n * n)
+    return every_pair(singles, gram).select(
+        F.col("label_a").alias("group_i"), F.col("label_b").alias("group_j"), (cov + F.lit(0.0)).alias("cov")
     )
 
 
 @dataclass
 class Decomposition:
-    """Eigen decomposition of a group covariance, in descending order."""
+    """Leading part of the eigen decomposition of a group covariance, in descending order."""
 
     names: list[str]
-    eigenvalues: np.ndarray  # all d, descending, tiny magnitudes set to 0
+    eigenvalues: np.ndarray
     vectors: np.ndarray  # d x k, unit columns, sign-normalized
 
 
-def decompose(cov: DataFrame, names: Sequence[str], k: int = 2, rel_zero: float = 1e-9) -> Decomposition:
-    """Collect the d x d covariance and decompose it with ``numpy.linalg.eigh``.
+def decompose(cov: DataFrame, k: int = 2, rel_zero: float = 1e-9) -> Decomposition:
+    """All eigenvalues and the first ``k`` vectors, by ``numpy.linalg.eigh`` on the driver.
 
-    Only d^2 numbers reach the driver, d bounded by ``MAX_DENSE_GROUPS``.
-    Fails if ``k > d``.
+    The ``d x d`` covariance is collected. Eigenvalues of tiny magnitude are
+    set to 0. Fails if ``k > d``.
     """
-    names = list(names)
+    table = cov.select("group_i", "group_j", "cov").toArrow()
+    names = sorted(set(table.column("group_i").to_pylist()))
     d = len(names)
-    if k > d:
-        raise ValueError(f"k = {k} components need at least {k} groups; found {d}")
+    _check_components(k, d)
     index = pd.Series(np.arange(d), index=names)
-    table = cov.select("group_i", "group_j", "cov").toArrow()
     gi = index.loc[table.column("group_i").to_pylist()].to_numpy()
     gj = index.loc[table.column("group_j").to_pylist()].to_numpy()
     c = np.zeros((d, d))
@@ -198,6 +107,11 @@ def decompose(cov: DataFrame, names: Sequence[str], k: int = 2, rel_zero: float
     return Decomposition(names, values, sign_normalize(vectors[:, :k]))
 
 
+def _check_components(k: int, d: int) -> None:
+    if k > d:
+        raise ValueError(f"k = {k} components need at least {k} groups; found {d}")
+
+
 def loadings_frame(spark: SparkSession, dec: Decomposition) -> DataFrame:
     """``(component, names, loading)`` from a decomposition."""
     rows = [
@@ -218,29 +132,23 @@ def variance_frame(spark: SparkSession, dec: Decomposition) -> DataFrame:
     return spark.createDataFrame(rows, "component int, eigenvalue double, share double")
 
 
-def xy_frame(spark: SparkSession, names: Sequence[str], vectors: np.ndarray, values: np.ndarray | None = None) -> DataFrame:
-    """One row per group: ``names, x, y`` (and ``ev1, ev2`` when given)."""
-    if values is None:
-        rows = [(n, float(vectors[i, 0]) + 0.0, float(vectors[i, 1]) + 0.0) for i, n in enumerate(names)]
-        return spark.createDataFrame(rows, "names string, x double, y double")
-    ev1, ev2 = float(values[0]), float(values[1])
-    rows = [
-        (n, float(vectors[i, 0]) + 0.0, float(vectors[i, 1]) + 0.0, ev1, ev2) for i, n in enumerate(names)
-    ]
+def xy_frame(spark: SparkSession, dec: Decomposition) -> DataFrame:
+    """One row per group: ``names, x, y`` and the two eigenvalues ``ev1, ev2``."""
+    ev1, ev2 = (float(v) for v in dec.eigenvalues[:2])
+    rows = [(n, float(x) + 0.0, float(y) + 0.0, ev1, ev2) for n, (x, y) in zip(dec.names, dec.vectors[:, :2])]
     return spark.createDataFrame(rows, "names string, x double, y double, ev1 double, ev2 double")
 
 
 def scores(cells: DataFrame, loadings: DataFrame) -> DataFrame:
     """``(word, pc1, pc2)``: uncentred projection of each word's counts.
 
-    ``pc_k = sum over groups of count * loading_k``; absent cells add 0. The
-    loadings table has one row per group and component and is broadcast.
+    ``pc_k = sum over groups of count * loading_k``; absent cells add 0.
     """
     wide = loadings.groupBy("names").agg(
         F.sum(F.when(F.col("component") == 1, F.col("loading")).otherwise(0.0)).alias("l1"),
         F.sum(F.when(F.col("component") == 2, F.col("loading")).otherwise(0.0)).alias("l2"),
     )
-    joined = cells.join(F.broadcast(wide), "names")
+    joined = cells.join(wide, "names")
     return joined.groupBy("word").agg(
         (F.sum(F.col("count") * F.col("l1")) + F.lit(0.0)).alias("pc1"),
         (F.sum(F.col("count") * F.col("l2")) + F.lit(0.0)).alias("pc2"),
@@ -281,40 +189,36 @@ def _product_fn(block: np.ndarray):
 
 def top_components(
     cells: DataFrame,
-    names: Sequence[str],
     k: int = 2,
-    block: int = 16,
+    block: int = 32,
     tol: float = 1e-11,
     max_iter: int = 300,
     seed: int = 0,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Decomposition:
     """Top ``k`` eigenpairs of the group covariance by subspace iteration.
 
-    Returns ``(eigenvalues[k], vectors[d, k])``. ``cells`` is ``(word,
-    names, count)``. Each word's row is gathered once into two arrays
-    (group ids and counts, at most d entries) and persisted; each iteration
-    ships a d x ``block`` matrix to the tasks, which compute their share of
-    ``X^T (X V)`` on the Arrow batches without converting rows, and the
+    ``cells`` is ``(word, names, count)``. Each word's row is gathered once into
+    two arrays (group ids and counts, at most d entries) and persisted; each
+    iteration ships a d x ``block`` matrix to the tasks, which compute their
+    share of ``X^T (X V)`` on the Arrow batches without converting rows, and the
     partial products are summed. The driver then centres
-    (``C V = X^T X V / n - m m^T V``). Stops when the residual norms of the top ``k`` Ritz pairs
-    fall below ``tol`` times the largest Ritz value.
+    (``C V = X^T X V / n - m m^T V``). Stops when the residual norms of the top
+    ``k`` Ritz pairs fall below ``tol`` times the largest Ritz value.
     """
-    names = list(names)
-    d = len(names)
-    if k > d:
-        raise ValueError(f"k = {k} components need at least {k} groups; found {d}")
-    if d > MAX_ITERATIVE_GROUPS:
-        raise ValueError(f"{d} groups exceed the limit of {MAX_ITERATIVE_GROUPS}")
     spark = cells.sparkSession
+    cells = cells.select("word", "names", "count").persist()
+    names = group_names(cells)
+    d = len(names)
     labels = spark.createDataFrame(list(enumerate(names)), "gi int, names string")
     indexed = (
-        cells.join(F.broadcast(labels), "names")
+        cells.join(labels, "names")
         .groupBy("word")
         .agg(F.collect_list(F.struct("gi", F.col("count").cast("double").alias("x"))).alias("_e"))
         .select(F.col("_e.gi").alias("groups"), F.col("_e.x").alias("counts"))
         .persist()
     )
     try:
+        _check_components(k, d)
         exploded = indexed.select(F.explode(F.arrays_zip("groups", "counts")).alias("e"))
         stats = exploded.groupBy(F.col("e.groups").alias("gi")).agg(F.sum("e.counts").alias("s")).toArrow()
         n_words = indexed.count()
@@ -346,6 +250,7 @@ def top_components(
             v, _ = np.linalg.qr(cz @ u)
         else:
             raise RuntimeError(f"{k} components did not converge in {max_iter} steps")
-        return values, sign_normalize(ritz / np.linalg.norm(ritz, axis=0))
+        return Decomposition(names, values, sign_normalize(ritz / np.linalg.norm(ritz, axis=0)))
     finally:
         indexed.unpersist()
+        cells.unpersist()

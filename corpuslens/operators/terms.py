@@ -96,15 +96,19 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
-def index_documents(articles: DataFrame) -> DataFrame:
+def index_documents(articles: DataFrame, carry: Sequence[str] = ("text",)) -> DataFrame:
     """Cleaned rows with a source, numbered 0..n-1 within each source.
 
     The order is ``(doc_id, ingested_at)``; identical repeated rows get
-    consecutive numbers, and rows without text are numbered too. All
-    columns of :func:`clean_articles` are kept, plus ``doc_index``.
+    consecutive numbers, and rows without text are numbered too. Returns
+    ``source, doc_id, ingested_at``, the columns in ``carry`` and
+    ``doc_index``. All of them are shuffled and written once, so carry only
+    what is needed.
     """
     clean = clean_articles(articles).where(F.col("source").isNotNull())
-    return dense_index(clean, ["source"], ["doc_id", "ingested_at"], "doc_index")
+    return dense_index(
+        clean.select("source", "doc_id", "ingested_at", *carry), ["source"], ["doc_id", "ingested_at"], "doc_index"
+    )
 
 
 def doc_term_counts(indexed: DataFrame, mode: str = "whitespace") -> DataFrame:

@@ -20,6 +20,7 @@ from corpuslens.operators import terms
 from corpuslens.operators import topics
 from corpuslens.operators.cleaning import clean_articles as _clean
 from corpuslens.operators.cleaning import filter_sources as _filter
+from corpuslens.operators.dense import materialize
 from corpuslens.operators.tokens import tokenize
 from corpuslens.plans import reports
 from corpuslens.plans.reports import NEWSPAPERS, PAIR
@@ -148,7 +149,7 @@ def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return terms.index_documents(_articles(spark, tables_dir)).select(
+    return terms.index_documents(_articles(spark, tables_dir), carry=()).select(
         "source", "doc_index", "doc_id", "ingested_at"
     )
 
@@ -289,19 +290,17 @@ def event_term_counts_reference(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def _cells_and_names(spark: SparkSession, tables_dir: str, sources=NEWSPAPERS, max_groups=pca.MAX_DENSE_GROUPS):
-    cells = ev.group_cells(_event_counts(spark, tables_dir, sources=sources))
-    return cells, ev.group_names(cells, max_groups)
+def _cells(spark: SparkSession, tables_dir: str, sources=NEWSPAPERS) -> DataFrame:
+    return ev.group_cells(_event_counts(spark, tables_dir, sources=sources))
 
 
 def event_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells, names = _cells_and_names(spark, tables_dir)
-    return ev.event_term_matrix(cells, names)
+    return ev.event_term_matrix(materialize(_cells(spark, tables_dir)))
 
 
 def event_term_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells, names = _cells_and_names(spark, tables_dir)
-    return ev.event_term_matrix_wide(cells, names)
+    cells = materialize(_cells(spark, tables_dir))
+    return ev.event_term_matrix_wide(cells, ev.group_names(cells))
 
 
 def top_event_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,35 +325,21 @@ def event_window_divergence_to_corpus(spark: SparkSession, tables_dir: str) -> D
 # principal components
 
 
-def _gram(spark: SparkSession, tables_dir: str):
-    cells = ev.group_cells(_event_counts(spark, tables_dir))
-    gram = pca.group_gram(cells)
-    return cells, gram, pca.gram_names(gram)
-
-
 def event_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells, gram, names = _gram(spark, tables_dir)
-    return pca.group_covariance(cells, names, gram)
-
-
-def _decomposition(spark: SparkSession, tables_dir: str, k: int = 2):
-    cells, gram, names = _gram(spark, tables_dir)
-    return cells, pca.decompose(pca.group_covariance(cells, names, gram), names, k=k)
+    return pca.group_covariance(_cells(spark, tables_dir))
 
 
 def pca_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, dec = _decomposition(spark, tables_dir)
-    return pca.loadings_frame(spark, dec)
+    return pca.loadings_frame(spark, pca.top_components(_cells(spark, tables_dir)))
 
 
 def pca_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells, dec = _decomposition(spark, tables_dir)
-    return pca.scores(cells, pca.loadings_frame(spark, dec))
+    cells = materialize(_cells(spark, tables_dir))
+    return pca.scores(cells, pca.loadings_frame(spark, pca.top_components(cells)))
 
 
 def pca_variance_explained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, dec = _decomposition(spark, tables_dir, k=1)
-    return pca.variance_frame(spark, dec)
+    return pca.variance_frame(spark, pca.decompose(event_covariance(spark, tables_dir), k=1))
 
 
 def event_pca_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,9 +357,7 @@ def event_pca_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_pca_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top two components over every outlet's event groups, iteratively."""
-    cells, names = _cells_and_names(spark, tables_dir, sources=None, max_groups=pca.MAX_ITERATIVE_GROUPS)
-    values, vectors = pca.top_components(cells, names, k=2)
-    return pca.xy_frame(spark, names, vectors, values)
+    return pca.xy_frame(spark, pca.top_components(_cells(spark, tables_dir, sources=None)))
 
 
 # --------------------------------------------------------------------------

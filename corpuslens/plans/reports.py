@@ -142,14 +142,8 @@ def event_pca_report(
     calendar = ev.event_calendar(read_events(event_list))
     counts = ev.event_term_counts(articles, calendar, sources).persist()
     try:
-        cells = ev.group_cells(counts)
-        gram = pca.group_gram(cells)
-        names = pca.gram_names(gram)
-        if len(names) < k:
-            raise ValueError(f"event PCA needs at least {k} groups; found {len(names)}")
-        dec = pca.decompose(pca.group_covariance(cells, names, gram), names, k)
-        spark = articles.sparkSession
-        loadings = pca.xy_frame(spark, names, dec.vectors)
+        dec = pca.top_components(ev.group_cells(counts), k)
+        loadings = pca.xy_frame(articles.sparkSession, dec).select("names", "x", "y")
         write_csv_report(loadings, f"{out_dir}/pca_loadings", single_file=True)
         write_csv_report(ev.top_event_words(counts, top_n), f"{out_dir}/event_top_words")
         return loadings

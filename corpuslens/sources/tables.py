@@ -35,25 +35,24 @@ EVENT_LIST_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("data", T.StringType())]
 )
 
+FEW_SPLITS = 32
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the corpus folder ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan with too few splits at least ``min_partitions`` partitions.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out a table that is stored as a handful of splits.
 
-    A small table stored as one Parquet row group is read by a single task,
-    which would then tokenize the whole corpus alone. Such a scan is
-    round-robin repartitioned to the cluster's default parallelism (filters
-    and column pruning still reach the scan below the exchange). A large
-    table already has more splits than cores and is left as it is.
+    A small table written as one Parquet row group is read by a single task,
+    which would then tokenize the whole corpus alone. Only tables below
+    ``FEW_SPLITS`` splits are repartitioned, so at most a few GB ever move,
+    however many cores the cluster has.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = min(FEW_SPLITS, df.sparkSession.sparkContext.defaultParallelism)
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 

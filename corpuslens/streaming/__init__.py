@@ -12,6 +12,7 @@ rows, and readers see only committed batches.
 from corpuslens.streaming.common import (
     article_stream,
     export_file_stream,
+    export_line_stream,
     latest_per_key,
     read_batches,
     run_to_completion,
@@ -36,6 +37,7 @@ __all__ = [
     "current_kl_to_corpus",
     "current_source_term_counts",
     "export_file_stream",
+    "export_line_stream",
     "latest_per_key",
     "read_batches",
     "run_to_completion",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from corpuslens.sources.exports import source_file_name
-from corpuslens.sources.tables import ARTICLES_SCHEMA
+from corpuslens.sources.exports import export_file_lines, source_file_name
+from corpuslens.sources.tables import ARTICLE_LINES_SCHEMA, ARTICLES_SCHEMA
 
 
 def article_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,16 +24,24 @@ def article_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def export_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Whole export files landing in ``landing_dir``: ``(file_name, value)``.
+    """Lines ``(file_name, line_no, line)`` of export files landing in ``landing_dir``.
 
-    Each file is one row (``wholetext``), so its lines can be numbered;
+    Each file is read whole (``wholetext``), so its lines can be numbered;
     ``file_name`` is the file's own name.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir)
-    return files.select(source_file_name().alias("file_name"), "value")
+    return export_file_lines(files.select(source_file_name().alias("file_name"), "value"))
+
+
+def export_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` landing as Parquet files in ``landing_dir``."""
+    reader = spark.readStream.schema(ARTICLE_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir).select("file_name", "line_no", "line")
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -15,21 +15,18 @@ RocksDB state store provider for large state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpuslens.functions.text import strip_quotes, token_count
 from corpuslens.operators.cleaning import clean_articles, filter_sources
 from corpuslens.operators.divergence import kl_to_corpus_table
 from corpuslens.operators.events import join_event_windows
 from corpuslens.operators.terms import term_counts
-from corpuslens.sources.exports import article_file_ingest, export_file_lines
+from corpuslens.sources.exports import article_file_ingest
 from corpuslens.streaming.common import (
     batch_path,
     foreach_batch,
@@ -197,71 +194,32 @@ def start_redelivery_dedup(
 # --------------------------------------------------------------------------
 # daily volume by publication day
 
-_DOC_DELTA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("pub_date", T.DateType()),
-        T.StructField("articles", T.LongType()),
-        T.StructField("tokens", T.LongType()),
-        T.StructField("new_docs", T.LongType()),
-    ]
-)
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _doc_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = 0
-    tokens = 0
-    for pdf in batches:
-        rows += len(pdf)
-        tokens += int(pdf["tokens"].sum())
-    new = 0 if state.exists else 1
-    if new:
-        state.update((True,))
-    yield pd.DataFrame(
-        {
-            "source": [key[0]],
-            "pub_date": [key[1]],
-            "articles": [rows],
-            "tokens": [tokens],
-            "new_docs": [new],
-        }
-    )
-
 
 def start_daily_volume(
     stream: DataFrame, out: str, checkpoint: str, mode: str = "whitespace", available_now: bool = True
 ) -> StreamingQuery:
     """Keep per-outlet daily article, token and distinct-doc counts current.
 
-    Articles and tokens add up across batches. Distinct doc ids need memory
-    of what was seen: a stateful operator keyed by ``(source, pub_date,
-    doc_id)`` remembers each key and reports whether the batch saw it for
-    the first time. Each batch writes its per-day increments; the current
-    table is their sum.
+    Redelivered articles must count once among the distinct docs, so the state
+    is one running count per ``(source, pub_date, doc_id)``. Each batch writes
+    the new counts of the articles it touched; the current table adds up the
+    latest count of each.
     """
     clean = clean_articles(stream).where(F.col("source").isNotNull() & F.col("pub_date").isNotNull())
-    docs = clean.select("source", "pub_date", "doc_id", token_count(F.col("text"), mode).alias("tokens"))
-    deltas = docs.groupBy("source", "pub_date", "doc_id").applyInPandasWithState(
-        _doc_deltas, _DOC_DELTA, _SEEN, "append", GroupStateTimeout.NoTimeout
+    docs = clean.groupBy("source", "pub_date", "doc_id").agg(
+        F.count("*").alias("articles"), F.sum(token_count(F.col("text"), mode)).alias("tokens")
     )
-
-    def batch(df: DataFrame, bid: int) -> None:
-        per_day = df.groupBy("source", "pub_date").agg(
-            F.sum("articles").alias("articles"), F.sum("tokens").alias("tokens"), F.sum("new_docs").alias("new_docs")
-        )
-        write_batch(per_day, out, bid)
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(foreach_batch(batch))
+    writer = docs.writeStream.outputMode("update").foreachBatch(foreach_batch(lambda df, bid: write_batch(df, out, bid)))
     return run_to_completion(writer, checkpoint, available_now)
 
 
 def current_daily_volume(spark: SparkSession, out: str) -> DataFrame:
     """The current ``(source, pub_date, articles, tokens, distinct_docs)`` table."""
-    return read_batches(spark, out).groupBy("source", "pub_date").agg(
+    docs = latest_per_key(read_batches(spark, out), ["source", "pub_date", "doc_id"], ["articles", "tokens"])
+    return docs.groupBy("source", "pub_date").agg(
         F.sum("articles").cast("bigint").alias("articles"),
         F.sum("tokens").cast("bigint").alias("tokens"),
-        F.sum("new_docs").cast("bigint").alias("distinct_docs"),
+        F.count("doc_id").alias("distinct_docs"),
     )
 
 
@@ -270,15 +228,13 @@ def current_daily_volume(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_export_ingest(
-    files: DataFrame, out: str, quarantine: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, out: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Parse, clean and load export files as they land.
+    """Parse, clean and load export lines as they land.
 
-    Each line is handled exactly as by the batch load; each batch appends
+    ``lines`` is a stream of ``(file_name, line_no, line)``. Each line is handled exactly as by the batch load; each batch appends
     its cleaned rows to ``out`` and its malformed lines to ``quarantine``.
     """
-    lines = export_file_lines(files, "value", "file_name")
-
     def batch(df: DataFrame, bid: int) -> None:
         good, bad = article_file_ingest(df)
         write_batch(good, out, bid)

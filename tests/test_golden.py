@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,26 +94,24 @@ def test_event_windows_edges(spark, calendar):
 
 def test_event_matrix(arts, calendar):
     cells = _cells(arts, calendar)
-    names = ev.group_names(cells, 100)
-    assert names == ["A__e1_end", "A__e1_start", "B__e1_end", "B__e1_start"]
-    matrix = {(r["word"], r["names"]): r["count"] for r in ev.event_term_matrix(cells, names).collect()}
+    assert ev.group_names(cells) == ["A__e1_end", "A__e1_start", "B__e1_end", "B__e1_start"]
+    matrix = {(r["word"], r["names"]): r["count"] for r in ev.event_term_matrix(cells).collect()}
     expected = {
         "dom": [1, 0, 0, 1], "kot": [1, 2, 1, 0], "las": [0, 0, 1, 0], "pies": [0, 1, 0, 2],
     }
     assert len(matrix) == 16
     for word, row in expected.items():
-        assert [matrix[(word, n)] for n in names] == row
+        assert [matrix[(word, n)] for n in ev.group_names(cells)] == row
 
 
 def test_pca_golden(spark, arts, calendar):
     cells = _cells(arts, calendar)
-    names = ev.group_names(cells, 100)
-    cov = {(r["group_i"], r["group_j"]): r["cov"] for r in pca.group_covariance(cells, names).collect()}
+    cov = {(r["group_i"], r["group_j"]): r["cov"] for r in pca.group_covariance(cells).collect()}
     assert cov[("A__e1_end", "A__e1_end")] == pytest.approx(0.25)
     assert cov[("A__e1_start", "A__e1_start")] == pytest.approx(0.6875)
     assert cov[("B__e1_end", "B__e1_start")] == pytest.approx(-0.375)
     assert cov[("A__e1_end", "B__e1_end")] == pytest.approx(0.0, abs=1e-15)
-    dec = pca.decompose(pca.group_covariance(cells, names), names, k=2)
+    dec = pca.decompose(pca.group_covariance(cells), k=2)
     np.testing.assert_allclose(dec.eigenvalues, [0.985253, 0.652933, 0.236815, 0.0], atol=1e-6)
     assert dec.eigenvalues[-1] == 0.0
     shares = {r["component"]: r["share"] for r in pca.variance_frame(spark, dec).collect()}
@@ -123,7 +122,7 @@ def test_pca_golden(spark, arts, calendar):
         "B__e1_end": (-0.456446, -0.147538),
         "B__e1_start": (0.750395, 0.449015),
     }
-    got = {r["names"]: (r["x"], r["y"]) for r in pca.xy_frame(spark, names, dec.vectors).collect()}
+    got = {r["names"]: (r["x"], r["y"]) for r in pca.xy_frame(spark, dec).collect()}
     for n, (x, y) in expected_xy.items():
         assert got[n] == pytest.approx((x, y), abs=1e-6)
     sc = {r["word"]: (r["pc1"], r["pc2"]) for r in pca.scores(cells, pca.loadings_frame(spark, dec)).collect()}
@@ -133,17 +132,58 @@ def test_pca_golden(spark, arts, calendar):
 
 def test_iterative_components_match_dense(arts, calendar):
     cells = _cells(arts, calendar)
-    names = ev.group_names(cells, 100)
-    values, vectors = pca.top_components(cells, names, k=2, block=4)
-    np.testing.assert_allclose(values, [0.985253, 0.652933], atol=1e-6)
-    np.testing.assert_allclose(vectors[:, 0], [-0.201297, -0.433641, -0.456446, 0.750395], atol=1e-6)
+    dec = pca.top_components(cells, k=2, block=4)
+    np.testing.assert_allclose(dec.eigenvalues, [0.985253, 0.652933], atol=1e-6)
+    np.testing.assert_allclose(dec.vectors[:, 0], [-0.201297, -0.433641, -0.456446, 0.750395], atol=1e-6)
 
 
 def test_pca_rejects_too_few_groups(arts, calendar):
     cells = _cells(arts, calendar).where(F.col("names") == "A__e1_end")
-    names = ev.group_names(cells, 100)
     with pytest.raises(ValueError):
-        pca.decompose(pca.group_covariance(cells, names), names, k=2)
+        pca.decompose(pca.group_covariance(cells), k=2)
+    with pytest.raises(ValueError):
+        pca.top_components(cells, k=2)
+
+
+def _random_counts(columns: int, words: int = 400) -> np.ndarray:
+    """Made-up counts, words x columns; most cells are 0 but no column is empty."""
+    rng = np.random.default_rng(1)
+    x = rng.poisson(0.03, (words, columns)) * rng.integers(1, 9, (words, columns))
+    x[np.arange(columns) % words, np.arange(columns)] += 1
+    return x[x.any(axis=1)]
+
+
+def _long(spark, x: np.ndarray, label: str):
+    rows, cols = np.nonzero(x)
+    frame = pd.DataFrame({"word": [f"w{i}" for i in rows], label: [f"g{i:04}" for i in cols], "count": x[rows, cols]})
+    return spark.createDataFrame(frame)
+
+
+def test_pca_of_more_than_a_thousand_groups(spark):
+    x = _random_counts(1100)
+    x[:, :3] *= 9  # three columns stand out, so the leading directions are distinct
+    cells = _long(spark, x, "names")
+    table = pca.group_covariance(cells).toPandas().pivot(index="group_i", columns="group_j", values="cov")
+    expected = np.cov(x.T, bias=True)
+    np.testing.assert_allclose(table.to_numpy(), expected, atol=1e-9)
+    values, vectors = np.linalg.eigh(expected)
+    dec = pca.top_components(cells, k=2)
+    np.testing.assert_allclose(dec.eigenvalues, values[[-1, -2]], rtol=1e-9)
+    np.testing.assert_allclose(np.abs(dec.vectors), np.abs(vectors[:, [-1, -2]]), atol=1e-6)
+
+
+def test_divergence_of_more_than_a_thousand_outlets(spark):
+    x = _random_counts(1030).astype(float)
+    found = div.source_pair_sums(_long(spark, x.astype(int), "source")).toPandas()
+    assert len(found) == 1030**2
+    shared = found.pivot(index="source_p", columns="source_q", values="shared_words").to_numpy()
+    np.testing.assert_array_equal(shared, (x > 0).T.astype(int) @ (x > 0).astype(int))
+    dkl = found.pivot(index="source_p", columns="source_q", values="dkl").to_numpy()
+    assert np.isnan(dkl[shared == 0]).all()
+    prob = x / x.sum(axis=0)
+    for p, q in np.argwhere(shared > 0)[::5000]:
+        both = (x[:, p] > 0) & (x[:, q] > 0)
+        assert dkl[p, q] == pytest.approx((prob[both, p] * np.log(prob[both, p] / prob[both, q])).sum(), abs=1e-9)
 
 
 def test_top_event_words_ties_and_short_groups(arts, calendar):
