@@ -41,28 +41,27 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
     whole template; parts 1 to ``SEGMENTS`` leave out one segment and exist for
     lines with at least ``2 * SEGMENTS`` tokens after the leading ones.
     """
-    masked = F.regexp_replace("text", _VARIABLE_TOKEN, "0")
     lines = docs.where("text is not null").select(
-        row_key().alias("key"), F.posexplode(F.split(masked, "\n")).alias("line", "words")
+        row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words")
     )
-    lines = lines.select("key", "line", F.array_remove(F.split("words", _BLANKS), "").alias("tokens"))
-    n, lead = F.size("tokens"), F.slice("tokens", 1, leading_tokens)
-    rest = n - leading_tokens
+    variable = F.col("words").rlike("[0-9@]")
+    masked = F.when(variable, F.regexp_replace("words", _VARIABLE_TOKEN, "0")).otherwise(F.col("words"))
+    lines = lines.select("key", "line", F.array_remove(F.split(masked, _BLANKS), "").alias("tokens"))
+    n = F.size("tokens")
+    rest = F.greatest(n - leading_tokens, F.lit(0))
     cuts = [leading_tokens + F.floor(rest * i / SEGMENTS).cast("int") for i in range(SEGMENTS + 1)]
-    part = lambda i: F.slice("tokens", cuts[i] + 1, cuts[i + 1] - cuts[i])
-    leaves = [
-        F.xxhash64(n, F.lit(gap + 1), lead, *[part(i) for i in range(SEGMENTS) if i != gap]) for gap in range(SEGMENTS)
+    # Every token is hashed once; leaves combine the hashes of the parts.
+    parts = [F.xxhash64(F.slice("tokens", cuts[i] + 1, cuts[i + 1] - cuts[i])).alias(f"part{i}") for i in range(SEGMENTS)]
+    lead = F.xxhash64(n, F.slice("tokens", 1, leading_tokens)).alias("lead")
+    hashed = lines.where(n > 0).select("key", "line", (rest >= 2 * SEGMENTS).alias("long"), lead, *parts)
+    whole, *leaves = [
+        F.xxhash64(F.lit(gap), "lead", *[f"part{i}" for i in range(SEGMENTS) if i != gap - 1])
+        for gap in range(SEGMENTS + 1)
     ]
-    whole = F.xxhash64(n, F.lit(0), "tokens")
-    return (
-        lines.where(n > 0)
-        .select(
-            "key",
-            "line",
-            F.posexplode(F.when(rest >= 2 * SEGMENTS, F.array(whole, *leaves)).otherwise(F.array(whole))).alias(
-                "part", "leaf"
-            ),
-        )
+    return hashed.select(
+        "key",
+        "line",
+        F.posexplode(F.when(F.col("long"), F.array(whole, *leaves)).otherwise(F.array(whole))).alias("part", "leaf"),
     )
 
 
