@@ -106,7 +106,8 @@ def drop_recurring_lines(
     separated by ``\\n``; blank lines are never boilerplate.
     """
     found = staged(recurring_lines(docs, min_documents, leading_tokens), "recurring-lines")
-    found = found.select(F.col("key").alias("_key"), F.col("lines").alias("_lines"))
+    # Merged at every size: the rows grow with the documents, so they are never broadcast.
+    found = found.select(F.col("key").alias("_key"), F.col("lines").alias("_lines")).hint("merge")
     joined = docs.withColumn("_row", row_key()).join(found, F.col("_row") == F.col("_key"), "left")
     rest = F.array_join(
         F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.col("_lines"), i)), "\n"
