@@ -179,6 +179,32 @@ def kl_to_corpus_table(labelled: DataFrame) -> DataFrame:
     )
 
 
+def distinctive_words(labelled: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that add most to each outlet's divergence from the corpus.
+
+    ``labelled`` is ``(source, word, count)`` over every row, NULL sources
+    included, as they count for the corpus. A word's ``contribution`` is its
+    term ``prob ln(prob / corpus_prob)`` in :func:`kl_to_corpus`; only words
+    that the outlet uses more than the corpus does are listed. Returns
+    ``(source, position, word, prob, corpus_prob, contribution)``.
+    """
+    totals = labelled.groupBy("source").agg(F.sum("count").cast("double").alias("_n"))
+    totals = totals.withColumn("_total", F.sum("_n").over(Window.partitionBy()))
+    shares = (
+        labelled.withColumn("_cw", F.sum("count").over(Window.partitionBy("word")))
+        .join(totals, "source")
+        .select("source", "word", (F.col("count") / F.col("_n")).alias("prob"), (F.col("_cw") / F.col("_total")).alias("corpus_prob"))
+        .where(F.col("prob") > F.col("corpus_prob"))
+        .withColumn("contribution", F.col("prob") * F.ln(F.col("prob") / F.col("corpus_prob")))
+    )
+    most_first = Window.partitionBy("source").orderBy(F.col("contribution").desc(), "word")
+    return (
+        shares.withColumn("position", F.row_number().over(most_first))
+        .where(F.col("position") <= n)
+        .select("source", "position", "word", "prob", "corpus_prob", "contribution")
+    )
+
+
 def _pair_sums(per_word: DataFrame, p_norm: str = "tokens") -> DataFrame:
     """One row of shared-word sums from ``(word, cp, cq)`` rows.
 

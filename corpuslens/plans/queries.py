@@ -204,6 +204,11 @@ def kl_to_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return div.kl_to_corpus(_articles(spark, tables_dir))
 
 
+def distinctive_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that add most to each outlet's divergence from the corpus."""
+    return div.distinctive_words(terms.labelled_term_counts(_articles(spark, tables_dir)), 10)
+
+
 def kl_between_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return div.kl_between_sources(_articles(spark, tables_dir), GAZETA, DZIENNIK)
 
@@ -364,6 +369,12 @@ def event_pca_all_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 # topic models
 
 
+def vector_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of each embedding on the top two components; loadings and variance are written beside them."""
+    out = scratch_path(spark, "vector_pca")
+    return reports.vector_pca_report(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "vec_id", "embedding", out)
+
+
 def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     tm = topics.fit_source_model(_articles(spark, tables_dir), GAZETA, max_iter=QUICK_ITERATIONS)
     return topics.topic_masses(tm)
@@ -382,6 +393,11 @@ def all_source_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.all_source_topics(_articles(spark, tables_dir), max_iter=100)
 
 
+def source_topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outlet's topics, ranked by how often their top words meet in one article."""
+    return topics.source_topic_coherence(_articles(spark, tables_dir), max_iter=100)
+
+
 def document_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     tm = topics.fit_source_model(_articles(spark, tables_dir), GAZETA, max_iter=100)
     return topics.document_topic_mixtures(tm)

@@ -18,6 +18,7 @@ from corpuslens.operators import divergence as div
 from corpuslens.operators import events as ev
 from corpuslens.operators import pca
 from corpuslens.operators import topics
+from corpuslens.operators import vectors
 from corpuslens.operators.dense import dense_index
 from corpuslens.sources.csv_io import read_csv_report, write_csv_report
 from corpuslens.sources.events import read_events, validate_events
@@ -151,6 +152,18 @@ def event_pca_report(
         counts.unpersist()
 
 
+def vector_pca_report(table: DataFrame, key: str, column: str, out_dir: str) -> DataFrame:
+    """Scores of each row's vector on the top two components.
+
+    Writes ``<out_dir>/loadings`` (``component,element,loading``) and
+    ``<out_dir>/variance`` (``component,eigenvalue,share``, all components).
+    """
+    found = vectors.vector_components(table, column, [key], 2)
+    write_csv_report(found.loadings, f"{out_dir}/loadings", single_file=True)
+    write_csv_report(found.variance, f"{out_dir}/variance", single_file=True)
+    return found.scores
+
+
 # --------------------------------------------------------------------------
 # divergence
 

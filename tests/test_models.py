@@ -111,3 +111,24 @@ def test_length_quantile_ranks(spark, sf001):
             lo = np.searchsorted(vals, v, side="left")
             hi = np.searchsorted(vals, v, side="right")
             assert lo <= (q + 0.01) * n and hi >= (q - 0.01) * n
+
+
+def test_topic_coherence_follows_from_the_articles(spark):
+    # made-up articles: repeated words and rows, one without tokens, an outlet with a single word
+    texts = ["a a b c", "a b", "c d e", "c d", "e", "a b", " ", "f a", 'd "e" c']
+    rows = [(i, "1.1.2024", "t", text, "P", T0) for i, text in enumerate(texts)]
+    rows += [rows[0], (50, "1.1.2024", "t", "one one", "Q", T0), (51, "1.1.2024", "t", "lost", None, T0)]
+    found = topics.source_topic_coherence(articles_frame(spark, rows), k=3, max_iter=5, terms=4).toPandas()
+    described = topics.all_source_topics(articles_frame(spark, rows), k=3, max_iter=5, terms=4).toPandas()
+    docs = {s: [set(r[3].replace('"', "").split()) for r in rows if r[4] == s] for s in "PQ"}
+    assert sorted(found["source"]) == ["P"] * 3 + ["Q"] * 3
+    for r in found.itertuples():
+        topic = described[(described["source"] == r.source) & (described["topic_id"] == r.topic_id)]
+        assert list(r.words) == topic.sort_values("rank")["word"].tolist()
+        count = lambda *words: sum(d.issuperset(words) for d in docs[r.source])
+        pairs = [(a, b) for i, a in enumerate(r.words) for b in r.words[i + 1 :]]
+        assert r.coherence == pytest.approx(sum(np.log((count(a, b) + 1) / count(a)) for a, b in pairs), abs=1e-9)
+    for _, outlet in found.groupby("source"):
+        ranked = outlet.sort_values("quality_rank")
+        assert ranked["quality_rank"].tolist() == [1, 2, 3]
+        assert (np.diff(ranked["coherence"]) <= 0).all()
