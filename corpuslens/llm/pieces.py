@@ -9,8 +9,8 @@ before it if byte-pair merging would leave that boundary alone. Exactly one edge
 survives for each position, so the result equals merging pair by pair, without
 a merge loop for each word.
 
-No piece continues after a space, so words are encoded independently and equal
-words only once per batch.
+No piece continues after a space, so words are encoded independently, and a word
+that an earlier batch had is looked up instead of encoded again.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-BLOCK_LETTERS = 1 << 18  # letters of different words in one suffix array
-BATCH_LETTERS = 1 << 24  # letters of text encoded together; bounds a task's memory
+BLOCK_LETTERS = 1 << 17  # letters of different words in one suffix array
+BATCH_LETTERS = 1 << 21  # letters of text encoded together; bounds a task's memory
+KEPT_PIECES = 1 << 20  # pieces of words remembered from earlier batches
 _CACHE_SLOTS = 1 << 21
 _PACK = 4  # letters in a 64-bit sort key
 
@@ -136,8 +138,16 @@ class Pieces:
         return good
 
 
+class _WordNumbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Encoder:
-    """Encodes batches of texts; keeps what it learned about piece pairs between batches."""
+    """Encodes batches of texts; keeps what it learned about words and piece pairs between batches."""
 
     def __init__(self, pieces: Pieces):
         self.p = pieces
@@ -145,6 +155,7 @@ class Encoder:
         self.seen = np.full(_CACHE_SLOTS, -1, np.int64)
         self.verdict = np.zeros(_CACHE_SLOTS, bool)
         self.space_runs: dict[int, np.ndarray] = {}
+        self._forget_words()
         codes = np.zeros((len(pieces.ids), -(-pieces.longest // _PACK) * _PACK), np.uint64)
         for row, i in enumerate(pieces.ids):
             codes[row, : len(pieces.text[i])] = [pieces.letters[c] for c in pieces.text[i]]
@@ -154,12 +165,18 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; NULL and empty texts have none."""
-        known: dict[str, int] = {}
+        if len(self.flat) > KEPT_PIECES:
+            self._forget_words()
+        known = self.known
+        seen = len(known)
         rows = []
         for text in texts:
             words = text.replace(SPACE, " ").split(" ") if text else []
-            rows.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
-        flat, ends = self.encode_words(list(known))
+            rows.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+        fresh, fresh_ends = self.encode_words(list(islice(known, seen, None)))
+        self.ends = np.concatenate([self.ends, fresh_ends + len(self.flat)])
+        self.flat = np.concatenate([self.flat, fresh])
+        flat, ends = self.flat, self.ends
         starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
         blank = known.get("")
         out = []
@@ -172,6 +189,10 @@ class Encoder:
             out.append(flat[np.repeat(starts[row] - shift, sizes) + np.arange(sizes.sum())])
         return out
 
+    def _forget_words(self) -> None:
+        self.known = _WordNumbers()
+        self.flat, self.ends = np.empty(0, np.int32), np.empty(0, np.int64)
+
     def _with_space_runs(self, row, blank, flat, starts, ends) -> np.ndarray:
         """A text with several spaces in a row, or at its ends: runs merge after all words have."""
         out, spaces = [], 0

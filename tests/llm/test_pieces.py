@@ -29,3 +29,11 @@ def test_documents(make_docs, odd_rows):
     assert sorted(map(str, ((r.doc_id, r.decoded) for r in rows))) == sorted(str((r[0], r[1])) for r in odd_rows)
     assert all((r.pieces is None) == (r.decoded is None) for r in rows)
     assert pieces.encode_documents(make_docs([])).collect() == []
+
+
+def test_words_of_earlier_batches(vocabulary, monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    monkeypatch.setattr(pieces, "KEPT_PIECES", 12)
+    encoder = pieces.Encoder(vocabulary)
+    for texts in (["one two", None], ["two  three one"], [], ["", "four two two"], ["seventeen further words 😀"], ["one  four"]):
+        assert [f.tolist() for f in encoder.encode(texts)] == [library.encode(t) if t else [] for t in texts]
