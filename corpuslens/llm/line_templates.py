@@ -10,9 +10,12 @@ start.
 
 A template recurs if enough documents share it that are not copies of each
 other. Copied documents share all their lines, and removing those would destroy
-the text instead of its boilerplate. Documents are told apart by another
-recurring line that they hold, the one with the smallest hash: copies agree in
-it, even after small edits, while unrelated documents rarely do.
+the text instead of its boilerplate. Lines are compared by their openings,
+which most small edits leave alone. A document whose other text mostly opens
+like no other document's counts as itself, however much boilerplate it shares.
+The rest are copies. They are told apart by another line, the one with the
+smallest hash among those about as common as the document's typical shared
+text, so a header shared by several groups of copies does not merge them.
 
 Everything runs as Spark SQL expressions, aggregations and joins. Line rows
 hold hashes and positions, never text.
@@ -28,6 +31,7 @@ from corpuslens.llm.staging import row_key, staged
 MIN_DOCUMENTS = 10
 LEADING_TOKENS = 3
 SEGMENTS = 4
+OPENING_TOKENS = 6
 
 # A whole token that holds a digit or an @; possessive, so one pass over any token.
 _VARIABLE_TOKEN = r"(?<![^ \t\x0B\f\r\n])[^ \t\x0B\f\r\n0-9@]*+[0-9@][^ \t\x0B\f\r\n]*+"
@@ -35,11 +39,12 @@ _BLANKS = r"[ \t\x0B\f\r]+"
 
 
 def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFrame:
-    """``key, line, part, leaf`` of every line with a token.
+    """``key, line, size, opening, part, leaf`` of every line with a token.
 
     ``key`` names the document and ``line`` its 0-based line. ``part`` 0 is the
     whole template; parts 1 to ``SEGMENTS`` leave out one segment and exist for
-    lines with at least ``2 * SEGMENTS`` tokens after the leading ones.
+    lines with at least ``2 * SEGMENTS`` tokens after the leading ones. ``size``
+    counts the line's tokens, ``opening`` is the hash of the first ones.
     """
     lines = docs.where("text is not null").select(
         row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words")
@@ -53,7 +58,8 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
     # Every token is hashed once; leaves combine the hashes of the parts.
     parts = [F.xxhash64(F.slice("tokens", cuts[i] + 1, cuts[i + 1] - cuts[i])).alias(f"part{i}") for i in range(SEGMENTS)]
     lead = F.xxhash64(n, F.slice("tokens", 1, leading_tokens)).alias("lead")
-    hashed = lines.where(n > 0).select("key", "line", (rest >= 2 * SEGMENTS).alias("long"), lead, *parts)
+    opening = F.xxhash64(F.slice("tokens", 1, OPENING_TOKENS)).alias("opening")
+    hashed = lines.where(n > 0).select("key", "line", n.alias("size"), opening, (rest >= 2 * SEGMENTS).alias("long"), lead, *parts)
     whole, *leaves = [
         F.xxhash64(F.lit(gap), "lead", *[f"part{i}" for i in range(SEGMENTS) if i != gap - 1])
         for gap in range(SEGMENTS + 1)
@@ -61,10 +67,30 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
     return hashed.select(
         "key",
         "line",
+        "size",
+        "opening",
         F.posexplode(F.when(F.col("long"), F.array(whole, *leaves)).otherwise(F.array(whole))).alias("part", "leaf"),
     )
 
 
+def document_marks(leaves: DataFrame) -> DataFrame:
+    """``key, total, own, marks``: what tells each document from others.
+
+    Of its ``total`` tokens, ``own`` stand in lines that open like no other
+    document's. ``marks`` are up to two openings that its copies share.
+    """
+    openings = staged(leaves.where("part = 0").groupBy("key", "opening").agg(F.sum("size").alias("size")), "line-openings")
+    held = staged(openings.groupBy("opening").agg(F.count("*").alias("n")).where("n > 1"), "shared-openings")
+    documents = openings.join(held, "opening", "left").groupBy("key").agg(
+        F.sum("size").alias("total"),
+        F.sum(F.when(F.col("n").isNull(), F.col("size")).otherwise(0)).alias("own"),
+        F.percentile_approx("n", 0.5).alias("usual"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("opening", "n"))).alias("held"),
+    )
+    alike = F.filter("held", lambda x: (x.n <= 2 * F.col("usual")) & (2 * x.n >= F.col("usual")))
+    return documents.select("key", "total", "own", F.slice(F.array_sort(alike.opening), 1, 2).alias("marks"))
+
+
 def recurring_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS
 ) -> DataFrame:
@@ -78,12 +104,11 @@ def recurring_lines(
         "frequent-leaves",
     )
     shared = staged(leaves.join(frequent, "leaf"), "shared-lines")
-    marks = shared.where("part = 0").groupBy("key").agg(F.slice(F.array_sort(F.collect_set("leaf")), 1, 2).alias("marks"))
-    own = shared.where("part = 0").select("key", "line", F.col("leaf").alias("own"))
-    context = (
-        shared.join(own, ["key", "line"], "left")
-        .join(staged(marks, "document-marks"), "key", "left")
-        .select("leaf", F.coalesce(F.expr("get(filter(marks, m -> not (m <=> own)), 0)"), "key").alias("context"))
+    context = shared.join(staged(document_marks(leaves), "document-marks"), "key").select(
+        "leaf",
+        F.when(2 * F.col("own") >= F.col("total") - F.col("size"), F.col("key"))
+        .otherwise(F.coalesce(F.expr("get(filter(marks, m -> m != opening), 0)"), "key"))
+        .alias("context"),
     )
     templates = (
         context.distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")

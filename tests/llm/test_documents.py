@@ -75,6 +75,17 @@ def test_boilerplate_goes_and_copies_stay(make_docs):
     assert got == Counter([*want, (200, None, 0), (201, "", 0), (None, "", 0)])
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_lines_that_always_occur_together_go(make_docs, copies):
+    """One layout around many unlike texts, each published once or by many."""
+    names = [f"{a}{b}" for a in "klmno" for b in "xyz"]
+    body = lambda n: "\n".join(f"{n} {w} {n * 2} tells a story of its own" for w in ("first", "then", "last"))
+    page = "News of the town\nHome and sports and weather\n{}\nAll rights reserved by the town"
+    rows = [(100 * i + c, page.format(body(n))) for i, n in enumerate(names) for c in range(copies)]
+    out = line_templates.drop_recurring_lines(make_docs(rows)).collect()
+    assert Counter(r.text for r in out) == {body(n): copies for n in names}
+
+
 def test_templates_allow_one_variable_part(make_docs):
     names = [f"{a}{b}" for a in "klmno" for b in "xyz"]
     line = "this page was last changed by the friendly editor {} at noon and nobody has complained since then"
