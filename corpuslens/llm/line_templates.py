@@ -5,8 +5,9 @@ Each line is parsed down a tree of fixed depth: first its number of tokens,
 then its leading tokens. Below that, the rest of the line is cut into
 ``SEGMENTS`` equal parts, and the line enters one leaf with all parts and one
 leaf for each part left out, so lines that differ in one field meet in a leaf
-whatever the field holds. Tokens with a digit or an ``@`` are variable from the
-start.
+whatever the field holds. Lines too short for that, such as bylines, leave out
+one token at a time. That is weaker evidence, so such lines go only where other
+text remains. Tokens with a digit or an ``@`` are variable from the start.
 
 A template recurs if enough documents share it that are not copies of each
 other. Copied documents share all their lines, and removing those would destroy
@@ -35,6 +36,7 @@ OPENING_TOKENS = 6
 
 # A whole token that holds a digit or an @; possessive, so one pass over any token.
 _VARIABLE_TOKEN = r"(?<![^ \t\x0B\f\r\n])[^ \t\x0B\f\r\n0-9@]*+[0-9@][^ \t\x0B\f\r\n]*+"
+_TOKEN = r"[^ \t\x0B\f\r\n]"
 _BLANKS = r"[ \t\x0B\f\r]+"
 
 
@@ -42,9 +44,10 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
     """``key, line, size, opening, part, leaf`` of every line with a token.
 
     ``key`` names the document and ``line`` its 0-based line. ``part`` 0 is the
-    whole template; parts 1 to ``SEGMENTS`` leave out one segment and exist for
-    lines with at least ``2 * SEGMENTS`` tokens after the leading ones. ``size``
-    counts the line's tokens, ``opening`` is the hash of the first ones.
+    whole template. In lines with at least ``2 * SEGMENTS`` tokens after the
+    leading ones, parts 1 to ``SEGMENTS`` leave out one segment; in shorter
+    lines, each further part leaves out one token after the leading ones.
+    ``size`` counts the line's tokens, ``opening`` is the hash of the first ones.
     """
     lines = docs.where("text is not null").select(
         row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "words")
@@ -59,7 +62,13 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
     parts = [F.xxhash64(F.slice("tokens", cuts[i] + 1, cuts[i + 1] - cuts[i])).alias(f"part{i}") for i in range(SEGMENTS)]
     lead = F.xxhash64(n, F.slice("tokens", 1, leading_tokens)).alias("lead")
     opening = F.xxhash64(F.slice("tokens", 1, OPENING_TOKENS)).alias("opening")
-    hashed = lines.where(n > 0).select("key", "line", n.alias("size"), opening, (rest >= 2 * SEGMENTS).alias("long"), lead, *parts)
+    without_one = F.transform(
+        F.sequence(F.lit(leading_tokens + 1), n),
+        lambda i: F.xxhash64(i, n, F.concat(F.slice("tokens", 1, i - 1), F.slice("tokens", i + 1, n))),
+    )
+    long = rest >= 2 * SEGMENTS
+    singles = F.when(~long & (rest > 0), without_one).otherwise(F.array().cast("array<bigint>")).alias("singles")
+    hashed = lines.where(n > 0).select("key", "line", n.alias("size"), opening, long.alias("long"), lead, *parts, singles)
     whole, *leaves = [
         F.xxhash64(F.lit(gap), "lead", *[f"part{i}" for i in range(SEGMENTS) if i != gap - 1])
         for gap in range(SEGMENTS + 1)
@@ -69,7 +78,9 @@ def line_leaves(docs: DataFrame, leading_tokens: int = LEADING_TOKENS) -> DataFr
         "line",
         "size",
         "opening",
-        F.posexplode(F.when(F.col("long"), F.array(whole, *leaves)).otherwise(F.array(whole))).alias("part", "leaf"),
+        F.posexplode(
+            F.when(F.col("long"), F.array(whole, *leaves)).otherwise(F.concat(F.array(whole), "singles"))
+        ).alias("part", "leaf"),
     )
 
 
@@ -94,8 +105,9 @@ def document_marks(leaves: DataFrame) -> DataFrame:
 def recurring_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS
 ) -> DataFrame:
-    """``key, lines``: the positions of each document's lines whose template recurs.
+    """``key, lines, sure``: the positions of each document's lines whose template recurs.
 
+    ``sure`` leaves out short lines that recur only with one token left out.
     Documents without such lines have no row.
     """
     leaves = staged(line_leaves(docs, leading_tokens), "line-leaves")
@@ -113,10 +125,14 @@ def recurring_lines(
     templates = (
         context.distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
     )
+    sure = (F.col("part") == 0) | (F.col("size") >= leading_tokens + 2 * SEGMENTS)
     return (
         shared.join(staged(templates, "line-templates"), "leaf")
         .groupBy("key")
-        .agg(F.array_sort(F.collect_set("line")).alias("lines"))
+        .agg(
+            F.array_sort(F.collect_set("line")).alias("lines"),
+            F.array_sort(F.collect_set(F.when(sure, F.col("line")))).alias("sure"),
+        )
     )
 
 
@@ -127,17 +143,20 @@ def drop_recurring_lines(
 
     Every row and column of the input is returned; only ``text`` changes, and
     ``n_chars`` with it where the table has that column. NULL and empty texts
-    stay as they are, a text of boilerplate alone becomes empty. Lines are
-    separated by ``\\n``; blank lines are never boilerplate.
+    stay as they are, a text of boilerplate alone becomes empty, except for short
+    lines that recur only with one token left out. Lines are separated by
+    ``\\n``; blank lines are never boilerplate.
     """
     found = staged(recurring_lines(docs, min_documents, leading_tokens), "recurring-lines")
     # Merged at every size: the rows grow with the documents, so they are never broadcast.
-    found = found.select(F.col("key").alias("_key"), F.col("lines").alias("_lines")).hint("merge")
+    found = found.select(F.col("key").alias("_key"), F.col("lines").alias("_lines"), F.col("sure").alias("_sure")).hint("merge")
     joined = docs.withColumn("_row", row_key()).join(found, F.col("_row") == F.col("_key"), "left")
-    rest = F.array_join(
-        F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(F.col("_lines"), i)), "\n"
-    )
-    columns = {"text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest)}
+    without = lambda lines: F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    rest = without(F.col("_lines"))
+    some_left = (F.size("_lines") == F.size("_sure")) | rest.rlike(_TOKEN)
+    columns = {
+        "text": F.when(F.col("_lines").isNull(), F.col("text")).when(some_left, rest).otherwise(without(F.col("_sure")))
+    }
     out = joined.withColumns(columns)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))

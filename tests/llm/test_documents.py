@@ -75,6 +75,14 @@ def test_boilerplate_goes_and_copies_stay(make_docs):
     assert got == Counter([*want, (200, None, 0), (201, "", 0), (None, "", 0)])
 
 
+@pytest.mark.parametrize("line", ["Posted in section {}", "Posted in the section {}", "Read more in our {} pages every single day"])
+def test_short_lines_allow_one_variable_token(make_docs, line):
+    names = [f"{a}{b}" for a in "klmno" for b in "xyz"]
+    rows = [(i, f"{n} {n * 2} has a story\n{line.format(n)}") for i, n in enumerate(names)]
+    out = line_templates.drop_recurring_lines(make_docs(rows)).collect()
+    assert {r.text for r in out} == {f"{n} {n * 2} has a story" for n in names}
+
+
 @pytest.mark.parametrize("copies", [1, 12])
 def test_lines_that_always_occur_together_go(make_docs, copies):
     """One layout around many unlike texts, each published once or by many."""
