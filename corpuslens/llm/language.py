@@ -11,8 +11,11 @@ Texts are cut into segments that are parsed side by side, with one NumPy lookup
 per letter position for all segments of an Arrow batch. Cutting costs at most
 one extra phrase per segment, the same for every language.
 
+Chinese, Japanese and Korean have thousands of letters. Letters from U+3000 on
+are spelled as three base-64 digits, which keeps the tables narrow.
+
 Only the sample is bounded, by ``SAMPLE_DOCS`` documents and ``SAMPLE_LETTERS``
-letters per language; every text is parsed whole.
+letters or digits per language; every text is parsed whole.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ SAMPLE_LETTERS = 40_000
 SEGMENT = 512
 UNKNOWN = "und"
 _END, _GAP = 0, 1  # letter classes: past the end of a text; anything but a letter
-_LAST_CODE = 0x3000  # letters from here on share one class
+_SPELLED = 0x3000  # letters from here on are spelled in digits
+_LAST_CODE = 0x3FFFF  # no letters from here on
 
 
 def held_out(doc_id: Column) -> Column:
@@ -58,25 +62,35 @@ class PhraseTables:
         for lang, parts in sorted(texts.items()):
             share = sample_letters // max(1, len(parts)) + 1
             samples[lang] = " ".join(p[:share].lower() for p in parts)
-        letters = sorted({c for text in samples.values() for c in text if c.isalpha() and ord(c) < _LAST_CODE})
-        self.classes = np.full(_LAST_CODE + 1, _GAP, np.uint16)
-        other = len(letters) + 2
-        for code in range(_LAST_CODE):
-            if chr(code).isalpha():
-                self.classes[code] = other
-        self.classes[_LAST_CODE] = other
+        found = {c for text in samples.values() for c in text if c.isalpha()}
+        letters = sorted(c for c in found if ord(c) < _SPELLED)
+        digits = sorted({ord(c) >> shift & 63 for c in found if ord(c) >= _SPELLED for shift in (12, 6, 0)})
+        other = len(letters) + len(digits) + 2
+        self.classes = np.array([other if chr(code).isalpha() else _GAP for code in range(_LAST_CODE + 1)], np.uint16)
         for i, c in enumerate(letters):
             self.classes[ord(c)] = i + 2
-            if len(c.upper()) == 1 and ord(c.upper()) < _LAST_CODE:
+            if len(c.upper()) == 1 and ord(c.upper()) < _SPELLED:
                 self.classes[ord(c.upper())] = i + 2
+        self.digits = np.full(64, other, np.uint16)
+        self.digits[digits] = np.arange(len(digits)) + len(letters) + 2
         self.n_classes = other + 1
         self.langs = list(samples)
-        self.tables = [phrase_table(self.encode(text), self.n_classes) for text in samples.values()]
-        self.cost = np.array([np.log2(max(2, len(text))) for text in samples.values()])
+        encoded = [self.encode(text)[: max(sample_letters, len(text))] for text in samples.values()]
+        self.tables = [phrase_table(sample, self.n_classes) for sample in encoded]
+        self.cost = np.array([np.log2(max(2, len(sample))) for sample in encoded])
 
     def encode(self, text: str) -> np.ndarray:
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        return self.classes[np.minimum(codes, _LAST_CODE)]
+        codes = np.minimum(codes, _LAST_CODE)
+        out = self.classes[codes]
+        spelled = (codes >= _SPELLED) & (out > _GAP)
+        if spelled.any():
+            width = np.where(spelled, 3, 1)
+            first = (np.cumsum(width) - width)[spelled]
+            out = np.repeat(out, width)
+            for k, shift in enumerate((12, 6, 0)):
+                out[first + k] = self.digits[codes[spelled] >> shift & 63]
+        return out
 
     def count_phrases(self, codes: np.ndarray) -> np.ndarray:
         """Phrases of each column of ``codes`` (letters by segments) in each language."""

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -187,6 +188,19 @@ def test_language_without_letters_or_labels(make_docs):
     assert [r.lang_pred for r in language.identify_languages(make_docs(rows[2:])).collect()] == ["und"]
 
 
+def test_languages_with_thousands_of_letters():
+    samples = {
+        "en": ["the weather is fine today and we walk to the park"],
+        "ja": ["今日は天気がいいので、公園まで歩いて行きます。明日は雨が降るでしょう。"],
+        "ko": ["오늘은 날씨가 좋아서 공원까지 걸어갑니다. 내일은 비가 올 것입니다."],
+        "zh": ["今天天气很好,我们走路去公园。明天可能会下雨,所以我们在家看书。"],
+    }
+    model = language.PhraseTables(samples)
+    texts = ["明日は公園まで行きます", "내일은 공원까지 걸어갑니다", "明天我们去公园看书", "we walk today", "😀😀 🎉", "。、!?「」"]
+    got = language.identify_batch(pd.Series(texts), model)
+    assert got.lang_pred.tolist() == ["ja", "ko", "zh", "en", "und", "und"]
+
+
 def test_mixture_meets_targets(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     got = mixture.mix_documents(docs).collect()
