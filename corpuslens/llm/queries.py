@@ -7,8 +7,9 @@ n_chars)`` and ``pages (page_id, url, html)``. Each job covers the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corpuslens.llm import language, licenses, line_templates, mixture, pieces, quality, simhash_dedup, url_rules, warc
+from corpuslens.llm import byte_pairs, language, licenses, line_templates, mixture, pieces, quality, simhash_dedup, url_rules, warc
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +63,13 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return mixture.mix_documents(documents(spark, tables_dir))
+
+
+def byte_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of its ids and of the text decoded from them."""
+    return byte_pairs.encode_documents(documents(spark, tables_dir)).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
