@@ -9,6 +9,9 @@ wrote, read back.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from corpuslens.operators.dense import materialize
 from corpuslens.operators.tokens import tokenize
 from corpuslens.plans import reports
 from corpuslens.plans.reports import NEWSPAPERS, PAIR
-from corpuslens.session import scratch_path
+from corpuslens.session import ensure_checkpoint_dir, scratch_path
 from corpuslens.sources import tables
 from corpuslens.sources.csv_io import read_csv_report, write_csv_report
 from corpuslens.sources.events import read_events as _read_events
@@ -403,6 +406,33 @@ def document_topic_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.document_topic_mixtures(tm)
 
 
+def _model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the models of this folder's whole corpus are saved."""
+    return f"{ensure_checkpoint_dir(spark)}/corpuslens/corpus-topics-{sha256(tables_dir.encode()).hexdigest()[:16]}"
+
+
+def corpus_topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save one model for all outlets; each outlet's share of every topic, month by month."""
+    documents = topics.corpus_documents(_articles(spark, tables_dir))
+    vocab = topics.fit_topics(documents, topics.CORPUS_KEY)
+    topics.save_model(vocab, _model_path(spark, tables_dir))
+    return topics.topic_trends(documents, vocab)
+
+
+def new_article_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic mixtures of the articles in export files under the saved corpus model.
+
+    The model is fitted here only if ``corpus_topic_trends`` has not saved one yet.
+    """
+    path = _model_path(spark, tables_dir)
+    try:
+        vocab = topics.load_model(spark, path)
+    except AnalysisException:
+        corpus_topic_trends(spark, tables_dir)
+        vocab = topics.load_model(spark, path)
+    return topics.score_articles(article_file_ingest(spark, tables_dir), ["file_name", "line_no"], vocab)
+
+
 def source_topic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "source_topic_reports")
     return reports.source_topic_reports(_articles(spark, tables_dir), out)
