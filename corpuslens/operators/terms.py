@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.text import strip_quotes, token_count
+from corpuslens.functions.text import strip_quotes, token_count, tokens
 from corpuslens.operators.cleaning import clean_articles, filter_sources
 from corpuslens.operators.dense import dense_index
 from corpuslens.operators.tokens import words
@@ -111,9 +111,19 @@ def index_documents(articles: DataFrame, carry: Sequence[str] = ("text",)) -> Da
     )
 
 
-def doc_term_counts(indexed: DataFrame, mode: str = "whitespace") -> DataFrame:
-    """``(source, doc_index, word, count)`` from :func:`index_documents` rows."""
-    return term_counts(indexed.select("source", "doc_index", "text"), ["source", "doc_index"], mode)
+def doc_term_counts(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
+    """``(source, doc_index, word, count)``, numbered as in :func:`index_documents`.
+
+    Only keys are numbered. Rows with the same source, doc_id and ingested_at
+    are repeats of one delivery: their words are counted together and shared out.
+    """
+    key = ["source", "doc_id", "ingested_at"]
+    clean = clean_articles(articles).where(F.col("source").isNotNull())
+    numbers = index_documents(articles, carry=())
+    repeats = numbers.groupBy(*key).agg(F.count(F.lit(1)).alias("_repeats"))
+    counts = term_counts(clean.select(*key, "text"), key, mode).join(repeats, key)
+    shared = counts.select(*key, "word", (F.col("count") / F.col("_repeats")).cast("bigint").alias("count"))
+    return numbers.join(shared, key).select("source", "doc_index", "word", "count")
 
 
 def doc_vectors(doc_counts: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -143,36 +153,32 @@ def corpus_totals(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
 
     Rows: one per non-NULL source with ``scope = 'source'``, and one with
     ``scope = 'corpus'`` and NULL source over every row. ``documents``
-    counts rows, including rows without a token. Texts are tokenized once:
-    tokens and vocabularies come from one ``(source, word)`` aggregation,
-    and documents from a plain row count.
+    counts rows, including rows without a token. The articles are read once:
+    each counts as a NULL word besides its tokens, and every word then has one
+    entry for each outlet that uses it and one for the corpus.
     """
-    spark = articles.sparkSession
-    labels = articles.select(strip_quotes(F.col("source")).alias("source"))
-    docs = labels.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
-    labelled = labelled_term_counts(articles, mode)
-    words = labelled.groupBy("source").agg(
-        F.count(F.lit(1)).alias("distinct_words"), F.sum("count").alias("tokens")
+    nothing = F.lit(None).cast("string")
+    counted = F.concat(F.coalesce(tokens(F.col("text"), mode), F.array().cast("array<string>")), F.array(nothing))
+    labelled = articles.select(strip_quotes(F.col("source")).alias("source"), F.explode(counted).alias("word"))
+    counts = labelled.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+    # The corpus has a row even if there are no articles.
+    counts = counts.unionByName(articles.sparkSession.range(1).select(nothing.alias("source"), nothing.alias("word"), F.lit(0).alias("count")))
+    entry = F.struct(F.lit("source").alias("scope"), "source", "count")
+    per_word = counts.groupBy("word").agg(
+        F.collect_list(F.when(F.isnotnull("source"), entry)).alias("outlets"),
+        F.array(F.struct(F.lit("corpus").alias("scope"), nothing.alias("source"), F.sum("count").alias("count"))).alias("corpus"),
     )
-    per_source = (
-        docs.where(F.col("source").isNotNull())
-        .join(words, "source", "left")
-        .select(
-            F.lit("source").alias("scope"),
-            "source",
-            F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-            F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
-            F.col("documents").cast("bigint").alias("documents"),
+    is_word = F.isnotnull("word")
+    return (
+        per_word.select("word", F.explode(F.concat("outlets", "corpus")).alias("entry"))
+        .select("word", "entry.*")
+        .groupBy("scope", "source")
+        .agg(
+            F.count("word").alias("distinct_words"),
+            F.coalesce(F.sum(F.when(is_word, F.col("count"))), F.lit(0)).cast("bigint").alias("tokens"),
+            F.coalesce(F.sum(F.when(~is_word, F.col("count"))), F.lit(0)).cast("bigint").alias("documents"),
         )
     )
-    corpus = spark.range(1).select(
-        F.lit("corpus").alias("scope"),
-        F.lit(None).cast("string").alias("source"),
-        corpus_counts_from(labelled).agg(F.count(F.lit(1))).scalar().cast("bigint").alias("distinct_words"),
-        F.coalesce(words.agg(F.sum("tokens")).scalar(), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(docs.agg(F.sum("documents")).scalar(), F.lit(0)).cast("bigint").alias("documents"),
-    )
-    return per_source.unionByName(corpus)
 
 
 def top_words(

@@ -15,10 +15,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators import approx, current
+from corpuslens.operators import approx, bursts, current
 from corpuslens.operators import divergence as div
 from corpuslens.operators import events as ev
-from corpuslens.operators import pca
+from corpuslens.operators import intervals, pca, significance
 from corpuslens.operators import terms
 from corpuslens.operators import topics
 from corpuslens.operators.cleaning import clean_articles as _clean
@@ -158,14 +158,13 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def doc_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return terms.doc_term_counts(terms.index_documents(_articles(spark, tables_dir)))
+    return terms.doc_term_counts(_articles(spark, tables_dir))
 
 
 def doc_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = _articles(spark, tables_dir)
     vocab = terms.vocabulary(terms.source_term_counts(articles))
-    counts = terms.doc_term_counts(terms.index_documents(articles))
-    return terms.doc_vectors(counts, vocab)
+    return terms.doc_vectors(terms.doc_term_counts(articles), vocab)
 
 
 def top_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +235,11 @@ def source_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return div.source_pair_overlap(_articles(spark, tables_dir))
 
 
+def divergence_confidence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outlet's divergence from the corpus with its 95% confidence interval."""
+    return intervals.divergence_intervals(_articles(spark, tables_dir))
+
+
 def corpus_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "corpus_divergence_report")
     return reports.corpus_divergence_report(_articles(spark, tables_dir), out)
@@ -329,6 +333,16 @@ def event_window_divergence_to_corpus(spark: SparkSession, tables_dir: str) -> D
     return ev.event_window_divergence_to_corpus(counts, word_distribution_corpus(spark, tables_dir))
 
 
+def significant_event_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words each outlet used more or less in the week after an event, tested together."""
+    return significance.significant_words(_clean(_articles(spark, tables_dir)), _calendar(spark, tables_dir))
+
+
+def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each word was used far more than usual."""
+    return bursts.word_bursts(_clean(_articles(spark, tables_dir)))
+
+
 # --------------------------------------------------------------------------
 # principal components
 
