@@ -60,22 +60,24 @@ def reduced_neighbourhood(word: str, symbols: int) -> tuple[int, np.ndarray]:
 
 
 def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
-    """``word, n, near, near_n``: all words of ``vocabulary (word, n)`` that differ by exactly one edit."""
+    """``word, near, near_n``: all words of ``vocabulary (word, n)`` that differ from ``word`` by exactly one edit."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, near = zip(*(reduced_neighbourhood(w, symbols) for w in batch["word"].to_pylist())) if len(batch) else ((), ())
-            offsets = np.cumsum([0, *map(len, near)], dtype=np.int64)
-            hashes = pa.array(np.concatenate(near) if near else np.empty(0, np.int64))
-            columns = [batch["word"], batch["n"], pa.array(own, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "reduced", "around"])
-
-    reduced = staged(
-        vocabulary.select("word", "n").mapInArrow(reduce, "word string, n long, reduced long, around array<long>"), "reduced-words"
-    )
-    asked = reduced.select("word", "n", F.explode("around").alias("reduced"))
-    found = reduced.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return asked.join(found, "reduced").where(F.levenshtein("word", "near", 1) == 1).drop("reduced")
+            own = [reduced_neighbourhood(word, symbols)[0] for word in batch["word"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())], ["near", "near_n", "reduced"])
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around = [reduced_neighbourhood(word, symbols)[1] for word in batch["word"].to_pylist()]
+            offsets = pa.array(np.cumsum([0, *map(len, around)]), pa.int32())
+            hashes = pa.array(np.concatenate([np.empty(0, np.int64), *around]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, hashes)], ["word", "around"])
+
+    asked = vocabulary.select("word").mapInArrow(surround, "word string, around array<long>")
+    found = vocabulary.select("word", "n").mapInArrow(reduce, "near string, near_n long, reduced long")
+    pairs = asked.select("word", F.explode("around").alias("reduced")).join(found, "reduced")
+    return pairs.where(F.levenshtein("word", "near", 1) == 1).drop("reduced")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
@@ -113,16 +115,20 @@ def spelling_variants(
     vocabulary = staged(counted.where(F.col("n") >= min_count), "spelling-vocabulary")
     # As many symbols as give the shortest words about one reduced word each.
     symbols = max(MIN_SYMBOLS, round(vocabulary.count() ** (1 / max(1, min_letters))))
-    best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
-    near = near_words(vocabulary, symbols).groupBy("word", "n").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
+    best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
+    near = near_words(vocabulary, symbols).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     fits = -F.col("best.less") >= ratio * F.col("n")
-    near = staged(
-        near.select("word", "n_near", F.when(fits, F.col("best.near")).alias("form"), F.when(fits, -F.col("best.less")).alias("form_n")),
+    judged = staged(
+        vocabulary.join(near, "word", "left").select(
+            "word",
+            F.when(fits, F.col("best.near")).alias("form"),
+            "n",
+            F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
+            F.when(fits, -F.col("best.less")).alias("form_n"),
+        ),
         "near-words",
     )
-    roots = follow_forms(near.where("form is not null"))
-    return (
-        vocabulary.join(near, "word", "left")
-        .join(roots, "word", "left")
-        .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n")
+    roots = follow_forms(judged.where("form is not null"))
+    return judged.join(roots, "word", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
