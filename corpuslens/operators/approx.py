@@ -2,26 +2,19 @@
 
 * :func:`approx_distinct_words` - HyperLogLog++ sketches (``approx_count_distinct``)
   merged per outlet; relative standard error ``rsd``.
-* :func:`approx_top_words` - heavy hitters with a per-task threshold. Each
-  task counts its own tokens per outlet and keeps only words whose local
-  count exceeds ``eps`` times the outlet's local token count; the kept
-  partial counts are summed. A word loses at most ``eps * n_task`` per task,
-  so an estimate is never above the true count and at most ``eps * N(s)``
-  below it, and at most ``1 / eps`` words per outlet and task are shuffled.
+* :func:`approx_top_words` - frequent-item sketches (``approx_top_k``) merged per
+  outlet, sized for the wanted error.
 * :func:`approx_length_quantiles` - ``percentile_approx`` (a Greenwald-Khanna
   style summary) per outlet, returning lengths that occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import strip_quotes, token_count
-from corpuslens.operators.terms import top_words
+from corpuslens.operators.summaries import tracked_words
 from corpuslens.operators.tokens import words
 
 
@@ -40,35 +33,17 @@ def approx_distinct_words(articles: DataFrame, rsd: float = 0.01, mode: str = "w
     )
 
 
-def _local_heavy_hitters(eps: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [
-            pdf.groupby(["source", "word"], sort=False).size().rename("count").reset_index()
-            for pdf in batches
-            if len(pdf)
-        ]
-        if not parts:
-            return
-        out = pd.concat(parts, ignore_index=True).groupby(["source", "word"], sort=False)["count"].sum().reset_index()
-        totals = out.groupby("source")["count"].transform("sum")
-        kept = out[out["count"] > eps * totals]
-        yield kept.astype({"count": "int64"})
-
-    return run
-
-
 def approx_top_words(articles: DataFrame, n: int = 20, eps: float = 0.001, mode: str = "whitespace") -> DataFrame:
     """``(source, word, est_count)``: each outlet's ``n`` most frequent words.
 
-    Estimates lie in ``[c - eps * N(s), c]``; see the module notes.
+    Counts are off by at most ``eps`` times the outlet's tokens.
     """
     labelled = articles.select(strip_quotes(F.col("source")).alias("source"), "text").where(
         F.col("source").isNotNull()
     )
-    tokens = words(labelled, ["source"], mode)
-    partial = tokens.mapInPandas(_local_heavy_hitters(eps), "source string, word string, count long")
-    summed = partial.groupBy("source", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    return top_words(summed, ["source"], n).select("source", "word", F.col("count").alias("est_count"))
+    top = F.expr(f"approx_top_k(word, {n}, {tracked_words(eps)})")
+    found = words(labelled, ["source"], mode).groupBy("source").agg(top.alias("top"))
+    return found.select("source", F.inline("top").alias("word", "est_count"))
 
 
 def approx_length_quantiles(

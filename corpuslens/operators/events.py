@@ -57,6 +57,31 @@ def join_event_windows(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     ).drop("day")
 
 
+def articles_as_of(articles: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each event window's articles as they stood at midnight UTC after its last day.
+
+    An article's state is its latest delivery before that moment. It is in the
+    window if its own publication day is. Returns ``(event, closed_at, doc_id,
+    ingested_at, pub_date, source, text)``.
+
+    A delivery knows when the next one of its doc_id replaced it, so windows meet
+    articles by day, and no delivery is compared with others. Only keys are sorted.
+    """
+    key = ["doc_id", "ingested_at"]
+    following = F.lead("ingested_at").over(Window.partitionBy("doc_id").orderBy("ingested_at"))
+    replaced = articles.select(*key).distinct().withColumn("replaced_at", following)
+    closing = Window.partitionBy("event", "event_date")
+    end = F.unix_date(F.max("day").over(closing)) + 1
+    windows = calendar.select("event", "event_date", "day").distinct()
+    windows = windows.select("event", "day", F.timestamp_seconds(end * 86_400).alias("closed_at"))
+    dated = clean_articles(articles).withColumnRenamed("pub_date", "day")
+    near = dated.join(F.broadcast(windows), "day").where(F.col("ingested_at") < F.col("closed_at"))
+    states = near.join(replaced, key).where(F.isnull("replaced_at") | (F.col("replaced_at") >= F.col("closed_at")))
+    return states.dropDuplicates(["event", "closed_at", "doc_id"]).select(
+        "event", "closed_at", *key, F.col("day").alias("pub_date"), "source", "text"
+    )
+
+
 def event_term_counts(
     articles: DataFrame,
     calendar: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators import approx, bursts, current
 from corpuslens.operators import divergence as div
 from corpuslens.operators import events as ev
-from corpuslens.operators import intervals, pca, significance
+from corpuslens.operators import intervals, pca, phrases, significance, summaries
 from corpuslens.operators import terms
 from corpuslens.operators import topics
 from corpuslens.operators.cleaning import clean_articles as _clean
@@ -38,6 +38,13 @@ from corpuslens.sources.exports import validation_summary
 GAZETA, DZIENNIK = PAIR
 # Iterations of the fit_topics / describe_topics model; the full summaries use 100.
 QUICK_ITERATIONS = 10
+# Two years, most of one year, the turn of the year, and a single day.
+SUMMARY_RANGES = (
+    ("2023-01-01", "2024-12-31"),
+    ("2023-05-17", "2023-11-08"),
+    ("2023-12-18", "2024-01-07"),
+    ("2024-02-29", "2024-02-29"),
+)
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,10 +263,24 @@ def divergence_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.corpus_divergence_report(articles, out)
 
 
+def phrase_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two to five words that stand in at least ten articles, and how strongly their words belong together."""
+    return phrases.frequent_phrases(_articles(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # approximate summaries
 
 
+def date_range_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each outlet and day; answer the vocabulary of some ranges of days from them."""
+    path = scratch_path(spark, "daily_summaries")
+    summaries.daily_summaries(_clean(_articles(spark, tables_dir))).write.parquet(path)
+    asked = ", ".join(f"(date'{first}', date'{last}')" for first, last in SUMMARY_RANGES)
+    ranges = spark.sql(f"SELECT * FROM VALUES {asked} AS ranges(from_day, to_day)")
+    return summaries.range_vocabulary(spark.read.parquet(path), ranges)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_words(_articles(spark, tables_dir))
 
@@ -286,6 +307,11 @@ def join_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("doc_id", "ingested_at", "source", "pub_date", "event")
 
 
+def event_articles_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event window's articles without later corrections and late deliveries."""
+    return ev.articles_as_of(_articles(spark, tables_dir), _calendar(spark, tables_dir))
+
+
 def _event_counts(spark: SparkSession, tables_dir: str, mode: str = "whitespace", sources=NEWSPAPERS) -> DataFrame:
     return ev.event_term_counts(_articles(spark, tables_dir), _calendar(spark, tables_dir), sources, mode)
 
