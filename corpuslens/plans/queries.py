@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpuslens.operators import approx, bursts, current
 from corpuslens.operators import divergence as div
 from corpuslens.operators import events as ev
-from corpuslens.operators import intervals, pca, phrases, significance, summaries
+from corpuslens.operators import intervals, lead_lag, pca, phrases, significance, summaries
 from corpuslens.operators import terms
 from corpuslens.operators import topics
 from corpuslens.operators.cleaning import clean_articles as _clean
@@ -263,6 +263,11 @@ def divergence_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.corpus_divergence_report(articles, out)
 
 
+def outlet_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which outlets write first, by their daily word use at lags of up to a week."""
+    return lead_lag.lead_lag(_clean(_articles(spark, tables_dir)))
+
+
 def phrase_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases of two to five words that stand in at least ten articles, and how strongly their words belong together."""
     return phrases.frequent_phrases(_articles(spark, tables_dir))
