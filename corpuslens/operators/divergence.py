@@ -347,26 +347,43 @@ def source_pair_overlap(articles: DataFrame, mode: str = "whitespace") -> DataFr
     )
 
 
+def corpus_and_pair_divergence(articles: DataFrame, source_p: str, source_q: str) -> DataFrame:
+    """:func:`kl_to_corpus` and :func:`kl_between_sources` together, from words counted once."""
+    labelled = materialize(labelled_term_counts(articles))
+    p, q = (source_counts_from(labelled, [source]) for source in (source_p, source_q))
+    between = _pair_sums(_side_by_side(p, q)).select(F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q"), "*")
+    return kl_to_corpus_table(labelled).unionByName(between)
+
+
 # --------------------------------------------------------------------------
 # legacy figures: vocabulary-size denominators, two tokenizations
 
 
-def kl_to_corpus_compat(articles: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
+def legacy_counts(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(source, word, count)`` of P's and of Q's tokens, each counted once and read many times.
+
+    P's tokens are split on white space and then unquoted, with empty words
+    kept. Q's are split at single spaces.
+    """
+    return tuple(materialize(labelled_term_counts(articles, mode)) for mode in ("whitespace_keep_empty", "space"))
+
+
+def kl_to_corpus_compat(
+    articles: DataFrame, sources: Sequence[str] | None = None, counts: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Divergence of each outlet from the corpus, computed the legacy way.
 
-    P side: tokens split on white space then unquoted (empty words kept),
-    ``P_s(w) = c_P(s, w) / V`` with V the number of distinct P-side words
-    over all rows. Q side: all rows split at single spaces,
-    ``Q(w) = c_Q(w) / N_Q``. One row per non-NULL source (or per listed
-    source), ``dkl`` NULL when no word is shared. Not a true divergence.
+    With ``counts`` from :func:`legacy_counts`, ``P_s(w) = c_P(s, w) / V`` with V
+    the number of distinct P-side words over all rows, and ``Q(w) = c_Q(w) /
+    N_Q``. One row per non-NULL source (or per listed source), ``dkl`` NULL when
+    no word is shared. Not a true divergence.
     """
-    labelled_p = labelled_term_counts(articles, "whitespace_keep_empty")
+    labelled_p, labelled_q = counts or legacy_counts(articles)
     v = corpus_counts_from(labelled_p).agg(F.count(F.lit(1)).cast("double")).scalar()
-    p_counts = source_counts_from(labelled_p, sources)
-    p = p_counts.select(
+    p = source_counts_from(labelled_p, sources).select(
         F.col("source").alias("source_p"), "word", (F.col("count") / v).alias("p")
     )
-    q = _as(corpus_distribution(corpus_counts_from(labelled_term_counts(articles, "space"))), "q")
+    q = _as(corpus_distribution(corpus_counts_from(labelled_q)), "q")
     result = divergence(p, q, ["source_p"]).select("source_p", "dkl")
     if sources is not None:
         names = articles.sparkSession.createDataFrame([(s,) for s in sources], "source_p string")
@@ -374,21 +391,22 @@ def kl_to_corpus_compat(articles: DataFrame, sources: Sequence[str] | None = Non
         names = clean_articles(articles).select(F.col("source").alias("source_p")).where(
             F.col("source_p").isNotNull()
         )
-    keys = names.distinct()
-    return keys.join(result, "source_p", "left").select(
+    return names.distinct().join(result, "source_p", "left").select(
         "source_p", F.lit(CORPUS).alias("source_q"), "dkl"
     )
 
 
-def kl_between_sources_compat(articles: DataFrame, source_p: str, source_q: str) -> DataFrame:
-    """Pairwise divergence computed the legacy way.
+def kl_between_sources_compat(
+    articles: DataFrame, source_p: str, source_q: str, counts: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Pairwise divergence computed the legacy way, with ``counts`` from :func:`legacy_counts`.
 
-    P: ``source_p`` with white-space-then-unquote tokens, divided by its
-    number of distinct such words. Q: ``source_q`` with single-space tokens,
-    divided by its token count. One row; ``dkl`` NULL with no shared word.
+    P is divided by its number of distinct words, Q by its token count. One row;
+    ``dkl`` NULL with no shared word.
     """
-    pc = source_counts_from(labelled_term_counts(articles, "whitespace_keep_empty"), [source_p])
-    qc = source_counts_from(labelled_term_counts(articles, "space"), [source_q])
+    if counts is None:
+        counts = tuple(labelled_term_counts(articles, mode) for mode in ("whitespace_keep_empty", "space"))
+    pc, qc = (source_counts_from(side, [source]) for side, source in zip(counts, (source_p, source_q)))
     return _pair_sums(_side_by_side(pc, qc), p_norm="vocabulary").select(
         F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q"), "dkl"
     )

@@ -132,6 +132,20 @@ def variance_frame(spark: SparkSession, dec: Decomposition) -> DataFrame:
     return spark.createDataFrame(rows, "component int, eigenvalue double, share double")
 
 
+def leading_variance(cells: DataFrame, k: int = 2) -> DataFrame:
+    """``(component, eigenvalue, share)`` of the first ``k`` components, for any number of groups.
+
+    The shares need only the total variance besides, which is summed group by
+    group, so no covariance matrix is made.
+    """
+    n = F.lit(cells.select("word").distinct().count())
+    mean = F.sum("count") / n
+    variances = cells.groupBy("names").agg((F.sum(F.col("count").cast("double") * F.col("count")) / n - mean * mean).alias("variance"))
+    total = variances.agg(F.sum("variance")).first()[0]
+    rows = [(i + 1, float(v), float(v) / total if total > 0 else 0.0) for i, v in enumerate(top_components(cells, k).eigenvalues[:k])]
+    return cells.sparkSession.createDataFrame(rows, "component int, eigenvalue double, share double")
+
+
 def xy_frame(spark: SparkSession, dec: Decomposition) -> DataFrame:
     """One row per group: ``names, x, y`` and the two eigenvalues ``ev1, ev2``."""
     ev1, ev2 = (float(v) for v in dec.eigenvalues[:2])

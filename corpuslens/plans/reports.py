@@ -168,27 +168,24 @@ def vector_pca_report(table: DataFrame, key: str, column: str, out_dir: str) ->
 # divergence
 
 
-def corpus_divergence(articles: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
-    """Every outlet against the corpus, plus one outlet against another."""
-    to_corpus = div.kl_to_corpus(articles)
-    between = div.kl_between_sources(articles, pair[0], pair[1])
-    return to_corpus.unionByName(between)
-
-
 def corpus_divergence_report(articles: DataFrame, out_dir: str, pair: Sequence[str] = PAIR) -> DataFrame:
-    """Write :func:`corpus_divergence` as CSV to ``<out_dir>/divergence``."""
-    result = corpus_divergence(articles, pair)
-    write_csv_report(result, f"{out_dir}/divergence", single_file=True)
-    return result
+    """Every outlet against the corpus, plus one outlet against another.
+
+    Writes ``<out_dir>/divergence`` as CSV and returns it read back.
+    """
+    result = div.corpus_and_pair_divergence(articles, *pair)
+    path = f"{out_dir}/divergence"
+    write_csv_report(result, path, single_file=True)
+    return read_csv_report(articles.sparkSession, path, result.schema)
 
 
 def reference_divergence(
     articles: DataFrame, sources: Sequence[str] = NEWSPAPERS, pair: Sequence[str] = PAIR
 ) -> DataFrame:
     """The legacy divergence figures: three outlets against the corpus and one pair."""
-    corpus_rows = div.kl_to_corpus_compat(articles, sources)
-    pair_row = div.kl_between_sources_compat(articles, pair[0], pair[1])
-    return corpus_rows.unionByName(pair_row)
+    counts = div.legacy_counts(articles)
+    corpus_rows = div.kl_to_corpus_compat(articles, sources, counts)
+    return corpus_rows.unionByName(div.kl_between_sources_compat(articles, *pair, counts))
 
 
 # --------------------------------------------------------------------------

@@ -116,6 +116,8 @@ def test_pca_golden(spark, arts, calendar):
     assert dec.eigenvalues[-1] == 0.0
     shares = {r["component"]: r["share"] for r in pca.variance_frame(spark, dec).collect()}
     assert [round(shares[i], 6) for i in (1, 2, 3, 4)] == [0.525468, 0.348231, 0.126301, 0.0]
+    leading = {r["component"]: (r["eigenvalue"], r["share"]) for r in pca.leading_variance(cells, 2).collect()}
+    assert leading == {i + 1: pytest.approx((dec.eigenvalues[i], shares[i + 1])) for i in range(2)}
     expected_xy = {
         "A__e1_end": (-0.201297, 0.131053),
         "A__e1_start": (-0.433641, 0.871460),
