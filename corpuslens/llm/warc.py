@@ -31,6 +31,8 @@ from corpuslens.session import scratch_path
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 30
+# Tasks that read at once; with more byte ranges, a task reads several.
+MAX_TASKS = 10_000
 SPLIT_BYTES = 64 << 20
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _CHUNK = 1 << 20
@@ -246,7 +248,9 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     splits = archives.where("bytes > 0").select(
         "file", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start"), "bytes"
     ).select("file", "start", F.least("bytes", F.col("start") + split_bytes).alias("end"))
-    return splits.repartition("file", "start").mapInPandas(read, RECORD_SCHEMA)
+    # The table of ranges is tiny, whatever the archives hold. Without a number it would be dealt to one task.
+    tasks = min(max(1, splits.count()), MAX_TASKS)
+    return splits.repartition(tasks, "file", "start").mapInPandas(read, RECORD_SCHEMA)
 
 
 def archive_index(records: DataFrame) -> DataFrame:

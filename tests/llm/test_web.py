@@ -22,6 +22,7 @@ def test_archive_round_trip(spark):
     files = warc.write_warc(_pages(spark, rows))
     whole = sorted(map(str, warc.archive_index(warc.read_warc(files)).collect()))
     split = warc.read_warc(files, split_bytes=101)
+    assert split.rdd.getNumPartitions() > 100  # the ranges are read side by side
     assert sorted(map(str, warc.archive_index(split).collect())) == whole
     want = []
     for page_id, _, html in rows:
