@@ -3,20 +3,14 @@
 Each text is reduced to a 64-bit fingerprint. Fingerprints that differ in at
 most ``max_bits`` bits are linked, and linked documents form groups.
 
-The search uses a hierarchical index in Gray-code order (see
-:mod:`corpuslens.llm.fingerprint_index`). Upper nodes hold the bit patterns
-that all fingerprints below them share. Two nodes whose shared patterns
-already differ in more than ``max_bits`` bits are skipped whole; otherwise the
-search descends to leaves, adding only the differences of the bits that the
-leaves fix beyond their upper nodes. Each node pair reports a spanning set of
-links, never all pairs, so a group of copies of any size costs links in
-proportion to its number of different fingerprints.
+The search goes down a tree over the fingerprints' Gray-code order (see
+:mod:`corpuslens.llm.gray_tree`). It covers all different fingerprints together
+and returns a spanning set of links, never all pairs, so a group of copies of
+any size costs links in proportion to its number of different fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -24,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.components import connected_components
-from corpuslens.llm.fingerprint_index import build_nodes, shared_difference
-from corpuslens.llm.staging import staged
+from corpuslens.llm.gray_tree import link_fingerprints
+from corpuslens.llm.staging import row_key, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-LEAF_SIZE = 32
 _VOTE_BLOCK = 1 << 16
 
 
@@ -59,95 +52,27 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` for every row of ``docs (doc_id, text)``."""
+    """``doc_id, key, fp`` for every row of ``docs (doc_id, text)``; ``key`` tells different rows apart."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return docs.select("doc_id", row_key().alias("key"), fingerprint("text").alias("fp"))
 
 
-def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` that connect all of ``distinct (fp, n)`` within ``max_bits`` bits.
+def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fp, root, component_id`` for each different fingerprint of ``prints (doc_id, fp)``.
 
-    Every two fingerprints that close are connected, directly or through others
-    that close.
+    ``root`` names the group; ``component_id`` is its smallest doc_id.
     """
-    nodes = staged(build_nodes(distinct, max_bits), "gray-nodes")
-    a, b = nodes.alias("a"), nodes.alias("b")
-    fields = ["all_ones", "any_ones", "members"]
-    pair = [F.col(f"{side}.{f}").alias(f"{side}_{f}") for side in "ab" for f in fields]
-    across = a.join(
-        b,
-        (F.col("a.table_no") == F.col("b.table_no"))
-        & (F.col("a.block") == F.col("b.block"))
-        & (F.col("a.node") < F.col("b.node"))
-        & (shared_difference("a", "b") <= max_bits),
-    ).select(*pair)
-    within = a.where(F.size("members") > 1).select(*[F.col(f).alias(f"{side}_{f}") for side in "ab" for f in fields])
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [_search_pair(*row, max_bits) for row in frame.itertuples(index=False, name=None)]
-            links = np.concatenate([np.empty((0, 2), np.int64), *found])
-            yield pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
-
-    return across.union(within).mapInPandas(search, "a long, b long")
-
-
-def _search_pair(a_all, a_any, a_members, b_all, b_any, b_members, max_bits: int) -> np.ndarray:
-    """Spanning links between the close members of two upper nodes, or within one node given twice."""
-    x, y = _words(a_members), _words(b_members)
-    if len(x) * len(y) <= 4 * LEAF_SIZE**2:
-        i, j = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= max_bits)
-    else:
-        i, j = _descend(*_words([a_all, a_any]), x, *_words([b_all, b_any]), y, max_bits)
-    return _spanning(np.concatenate([x, y]), i, j + len(x))
-
-
-def _words(values) -> np.ndarray:
-    """Signed longs as unsigned words, whose bits NumPy counts as they are."""
-    return np.asarray(values, np.int64).view(np.uint64)
-
-
-def _descend(a_all, a_any, x, b_all, b_any, y, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Close pairs below two upper nodes; whole leaf pairs are pruned by accumulated differences."""
-    xs, ys = np.arange(0, len(x), LEAF_SIZE), np.arange(0, len(y), LEAF_SIZE)
-    fixed_above = (a_all | ~a_any) & (b_all | ~b_any)
-    spent = np.bitwise_count((a_all ^ b_all) & fixed_above)
-    x_all, x_any = np.bitwise_and.reduceat(x, xs), np.bitwise_or.reduceat(x, xs)
-    y_all, y_any = np.bitwise_and.reduceat(y, ys), np.bitwise_or.reduceat(y, ys)
-    fixed_here = (x_all | ~x_any)[:, None] & (y_all | ~y_any)[None, :] & ~fixed_above
-    total = spent + np.bitwise_count((x_all[:, None] ^ y_all[None, :]) & fixed_here)
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for p, q in zip(*np.nonzero(total <= max_bits)):
-        u, v = x[xs[p] : xs[p] + LEAF_SIZE], y[ys[q] : ys[q] + LEAF_SIZE]
-        i, j = np.nonzero(np.bitwise_count(u[:, None] ^ v[None, :]) <= max_bits)
-        left.append(i + xs[p])
-        right.append(j + ys[q])
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _stars(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """Smallest reachable index of each of ``n`` items under the links ``i[k] - j[k]``."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[i], label[j])
-        new = label.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if np.array_equal(new, label):
-            return label
-        label = new
-
-
-def _spanning(values: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """A link from each value to the first one of its group; links of a value to itself are left out."""
-    label = _stars(i, j, len(values))
-    links = np.stack([values, values[label]], 1).view(np.int64)
-    return links[links[:, 0] != links[:, 1]]
+    distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(distinct, max_bits))
+    member = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+    )
+    smallest = staged(member.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
+    return staged(member.join(smallest, "root").select("fp", "root", "component_id"), "fingerprint-groups")
 
 
 def near_duplicates(
@@ -161,17 +86,8 @@ def near_duplicates(
     without words all have fingerprint 0 and so form one group. A group whose
     doc_ids are all NULL has a NULL component_id. Other columns are ignored.
     """
-    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = staged(
-        prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-fingerprints"
-    )
-    roots = connected_components(link_fingerprints(distinct.select("fp", "n"), max_bits))
-    member = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    smallest = staged(member.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
-    groups = staged(member.join(smallest, "root").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(groups, "fp").select(
+    prints = staged(fingerprints(docs, shingle_words).drop("key"), "fingerprints")
+    return prints.join(fingerprint_groups(prints, max_bits), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -179,10 +95,16 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept.
 
-    The document with the smallest doc_id stays; rows that repeat its doc_id
-    stay with it. Rows without a doc_id cannot be named as copies and stay.
+    The row with the smallest doc_id stays; one without a doc_id stays only if
+    its whole group has none. Rows are told apart by doc_id and text, so a
+    repeated doc_id never removes another text, and of equal rows one stays.
     All columns are returned unchanged.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    grouped = prints.join(fingerprint_groups(prints, max_bits), "fp")
+    kept = staged(grouped.groupBy("root").agg(first.alias("key")).select("key"), "kept-documents")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("key")).join(kept, "key", "left_semi")
+    if prints.join(kept, "key", "left_semi").count() > kept.count():
+        rows = rows.dropDuplicates(["key"])
+    return rows.select("row.*")

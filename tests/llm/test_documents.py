@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 import xxhash
 
-from corpuslens.llm import language, licenses, line_templates, mixture, quality, simhash_dedup
+from corpuslens.llm import gray_tree, language, licenses, line_templates, mixture, quality, simhash_dedup
 from corpuslens.llm import text_fingerprints as prints
+from corpuslens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,14 +45,33 @@ def test_near_duplicates_match_brute_force(make_docs, odd_rows):
     assert got == Counter((r[0], f"{c:016x}", group[c]) for r, c in zip(odd_rows, codes))
 
 
-def test_large_buckets_are_searched_in_parts(spark):
-    """More close fingerprints than one node holds, all in one bucket of a table."""
+@pytest.mark.parametrize("spread, bits", [(14, 1), (62, 3)])
+def test_tree_search_matches_brute_force(spark, spread, bits):
+    """Crowded fingerprints, all within few bits of others, and scattered ones with planted neighbours."""
     rng = np.random.default_rng(3)
-    codes = np.unique(rng.integers(0, 1 << 14, 3000)).astype(np.int64)
-    links = simhash_dedup.link_fingerprints(spark.createDataFrame([(int(c), 1) for c in codes], "fp long, n long"), 1)
-    roots = {r.node: r.root for r in simhash_dedup.connected_components(links).collect()}
-    want = smallest_reachable(codes.tolist(), codes.tolist(), 1)
-    assert {c: roots.get(c, c) for c in codes.tolist()} == want
+    codes = rng.integers(0, 1 << spread, 1500)
+    codes = np.unique(np.concatenate([codes, codes[:300] ^ (1 << rng.integers(0, spread, 300)), -codes[:50]]))
+    frame = spark.createDataFrame([(int(c),) for c in codes], "fp long")
+    roots = {r.node: r.root for r in connected_components(gray_tree.link_fingerprints(frame, bits, node_size=64)).collect()}
+    unsigned = codes.view(np.uint64)
+    near = np.bitwise_count(unsigned[:, None] ^ unsigned[None, :]) <= bits
+    label = codes.copy()
+    while True:
+        lower = np.where(near, label[None, :], np.iinfo(np.int64).max).min(1)
+        if (lower == label).all():
+            break
+        label = lower
+    assert {int(c): roots.get(int(c), int(c)) for c in codes} == dict(zip(codes.tolist(), label.tolist()))
+
+
+def test_tree_search_prunes_groups(spark):
+    codes = np.random.default_rng(4).integers(-(1 << 63), 1 << 63, 20_000)
+    levels = gray_tree.build_tree(spark.createDataFrame([(int(c),) for c in codes], "fp long"), node_size=16)
+    nodes = levels[0].count()
+    assert len(levels) == 4 and nodes == 1250
+    # Runs of 16 among 20,000 random words share 9 to 10 bits; 3 or fewer of 9 differ in a quarter of all pairs.
+    assert gray_tree.close_nodes(levels, 3).count() < nodes * (nodes + 1) / 2 / 3
+    assert gray_tree.close_nodes(levels, 64).count() == nodes * (nodes + 1) / 2
 
 
 def test_one_document_of_each_group_stays(make_docs, odd_rows):
@@ -62,6 +82,13 @@ def test_one_document_of_each_group_stays(make_docs, odd_rows):
     assert {r.doc_id for r in kept.collect()} == {g.component_id for g in groups} | {None}
 
 
+def test_repeated_ids_lose_no_other_text(make_docs):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (2, text("b")), (None, text("a")), (None, text("c")), (None, text("c"))]
+    kept = simhash_dedup.drop_near_duplicates(make_docs(rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, text("a")), (2, text("b")), (None, text("c"))])
+
+
 def test_boilerplate_goes_and_copies_stay(make_docs):
     body = lambda i: "\n".join(f"line {'abcdefghij'[k]} of text {'xyzuvw'[i % 6]}{'klmnop'[i // 6]} alone" for k in range(5))
     rows = [(i, f"{body(i)}\nPosted on {i} May by user{i}@site", "en", "s") for i in range(30)]
@@ -229,6 +256,39 @@ def test_mixture_meets_targets(make_docs, odd_rows):
     assert mixture.write_out_mix(docs).columns == docs.columns
 
 
+def test_mixture_takes_documents_by_their_odds(make_docs):
+    """Long documents are taken more often than short ones, each length as often as planned."""
+    rows = [(i, "w " * n, "en", s) for s, k in (("a", 1), ("b", 2)) for n in (4, 64) for i in range(10_000 * k + n * 100, 10_000 * k + n * 100 + 1500)]
+    got = mixture.mix_documents(make_docs(rows), weights=(1.0, 3.0), share=1.0).collect()
+    for source in (1, 2):
+        mine = [r for r in got if r.doc_id // 10_000 == source]
+        mean = {n: np.mean([r.copies for r in mine if r.size == n]) for n in (4, 64)}
+        level = mine[0].target / (1500 * (4 * 3 + 64 * 7))
+        assert mean[4] == pytest.approx(3 * level, abs=0.05) and mean[64] == pytest.approx(7 * level, abs=0.05)
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 64
+
+
+def test_written_mix_has_each_row_as_often_as_taken(make_docs, odd_rows):
+    docs = make_docs(odd_rows)
+    want = Counter()
+    for r in mixture.mix_documents(docs).collect():
+        want[r.doc_id, r.size] += r.copies
+    got = Counter((r.doc_id, len(WORD.findall(r.text))) for r in mixture.write_out_mix(docs).collect())
+    assert got == +want and any(doc_id is None for doc_id, _ in got)
+
+
+def test_rejected_documents_skip_later_rules(make_docs, monkeypatch):
+    """A rule that fails when evaluated shows which documents reach it."""
+    monkeypatch.setitem(quality.MEASURES, "n_trap", "raise_error('evaluated')")
+    monkeypatch.setitem(quality.RULES, "trap", "n_trap > 0")
+    docs = make_docs([(1, "too short"), (2, "word " * 60)])
+    order = ["too_few_words", "trap"]
+    verdict = lambda rows: [r[0] for r in rows.select(quality._with_words(quality.cascade(order))).collect()]
+    assert verdict(docs.where("doc_id = 1")) == [False]
+    with pytest.raises(Exception, match="evaluated"):
+        verdict(docs)
+
+
 def test_search_counts_match_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = [int(c) for c in rng.integers(0, 1 << 12, 500)] * 2
