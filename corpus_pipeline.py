@@ -2,8 +2,8 @@
 
 Documents of poor quality go, boilerplate lines are removed, one document of
 each group of near-duplicates stays, sources are mixed to their target weights,
-and the texts are encoded for training. Each stage reads what the one before it
-wrote, so a failed stage can be run again alone.
+and the texts are encoded for training. Each stage reads the table that the one
+before it wrote, so a lost executor never repeats an earlier stage.
 
     import corpus_pipeline
     encoded = corpus_pipeline.run(spark, "/data/corpus")
@@ -17,9 +17,13 @@ from corpuslens.llm import line_templates, mixture, pieces, quality, simhash_ded
 from corpuslens.llm.staging import staged
 
 
+# Notes and captions of a few words are good text, so only shorter scraps go for their length.
+MIN_WORDS = 5
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality.keep_good_documents(docs)
+    return quality.keep_good_documents(docs, min_words=MIN_WORDS)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
