@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -188,6 +189,40 @@ def test_license_places_and_labels(make_docs):
     )
 
 
+def word_edits(template, words):
+    """Fewest words added, left out or replaced between the template and any run of ``words``."""
+    row = [0] * (len(words) + 1)
+    for i, wanted in enumerate(template, 1):
+        last, row = row, [i]
+        for j, word in enumerate(words, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (word != wanted)))
+    return min(row)
+
+
+def test_edited_licenses_match_plain_scanner(make_docs):
+    """Notices with made-up edits among other words, some of them beyond the end of a block."""
+    rng = random.Random(5)
+    templates = {t: (label, len(t.split()) // 4 if len(t.split()) >= licenses.EDITABLE else 0)
+                 for t, label in (licenses.PHRASES | licenses.NOTICES).items()}
+    rows = [(0, "all rights and rights reserved"), (1, "All rights reserved.")]
+    for i in range(2, 200):
+        words = rng.choice(list(templates)).split()
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choices(["x", "the", "software", "license"], k=rng.randrange(2))
+            words = words or ["x"]
+        pad = lambda n: rng.choices(["of", "some", "the", "words", "software"], k=n)
+        rows.append((i, " ".join(pad(rng.choice([0, 3, 250, 510])) + words + pad(rng.randrange(9)))))
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(make_docs(rows)).collect()}
+    want = {}
+    for i, text in rows:
+        words = re.findall("[a-z0-9]+", text.lower())
+        want[i] = ",".join(sorted({label for t, (label, edits) in templates.items() if word_edits(t.split(), words) <= edits}))
+    assert got[0] == "" and got[1] == "all-rights-reserved"
+    assert sum(map(bool, want.values())) > 50
+    assert got == want
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = language.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
