@@ -205,6 +205,52 @@ def distinctive_words(labelled: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def divergence_by_section(articles: DataFrame, sections: DataFrame, mode: str = "whitespace") -> DataFrame:
+    """Each outlet's divergence from the corpus, split by section and by cause.
+
+    ``sections`` is ``(doc_id, section)``, one row per article; articles
+    without a row there share the NULL section. Returns ``(source, section,
+    tokens, share, corpus_share, mix_part, wording_part)`` for every outlet and
+    section with tokens. ``mix_part`` grows with the weight that the outlet
+    gives to the section, ``wording_part`` with how differently it words the
+    section::
+
+        mix_part     = share ln(share / corpus_share)
+        wording_part = share * (sum c (ln c - ln c_w) / n + ln N - ln n)
+
+    where ``c`` and ``n`` are the outlet's counts within the section, ``c_w``
+    and ``N`` the corpus's. The texts are tokenized once.
+    """
+    filed = articles.select("doc_id", strip_quotes(F.col("source")).alias("source"), "text").join(
+        sections.select("doc_id", "section"), "doc_id", "left"
+    )
+    counts = term_counts(filed, ["section", "source"], mode)
+    in_section = F.sum("count").over(Window.partitionBy("section", "word"))
+    parts = (
+        counts.withColumn("_cw", in_section)
+        .groupBy("section", "source")
+        .agg(F.sum(F.col("count") * (F.ln("count") - F.ln("_cw"))).alias("_a"), F.sum("count").alias("tokens"))
+    )
+    # From here on there is one row per outlet and section.
+    total = lambda *keys: F.sum("tokens").over(Window.partitionBy(*keys)).cast("double")
+    shares = parts.select(
+        "*",
+        total("section").alias("_section"),
+        (F.col("tokens") / total("source")).alias("share"),
+        (total("section") / total()).alias("corpus_share"),
+    ).where(F.col("source").isNotNull())
+    wording = F.col("_a") / F.col("tokens") + F.ln("_section") - F.ln("tokens")
+    return shares.select(
+        "source",
+        "section",
+        F.col("tokens").cast("bigint").alias("tokens"),
+        "share",
+        "corpus_share",
+        (F.col("share") * F.ln(F.col("share") / F.col("corpus_share"))).alias("mix_part"),
+        (F.col("share") * wording).alias("wording_part"),
+    )
+
+
 def _pair_sums(per_word: DataFrame, p_norm: str = "tokens") -> DataFrame:
     """One row of shared-word sums from ``(word, cp, cq)`` rows.
 

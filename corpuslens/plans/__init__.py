@@ -15,7 +15,7 @@ from importlib import resources
 def reference_sql(name: str) -> str | None:
     """The DuckDB SQL that states what query ``name`` returns, if there is one.
 
-    The SQL reads views ``articles``, ``article_lines`` and ``event_list``.
+    The SQL reads views ``articles``, ``article_sections``, ``article_lines`` and ``event_list``.
     """
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     if not path.is_file():

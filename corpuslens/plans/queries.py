@@ -1,7 +1,7 @@
 """One job per published query, each a function ``(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding the Parquet tables ``articles``,
-``article_lines`` and ``event_list``. Jobs that must write output (reports,
+``article_sections``, ``article_lines`` and ``event_list``. Jobs that must write output (reports,
 ingested tables, calendars) write below a fresh folder under the session's
 checkpoint folder (see :mod:`corpuslens.session`) and return what they
 wrote, read back.
@@ -218,6 +218,11 @@ def distinctive_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return div.distinctive_words(terms.labelled_term_counts(_articles(spark, tables_dir)), 10)
 
 
+def section_divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sections an outlet fills, and its wording within them, set it apart from the corpus."""
+    return div.divergence_by_section(_articles(spark, tables_dir), tables.article_sections(spark, tables_dir))
+
+
 def kl_between_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return div.kl_between_sources(_articles(spark, tables_dir), GAZETA, DZIENNIK)
 

@@ -1,8 +1,9 @@
 """Parquet tables of a corpus folder.
 
 A corpus folder holds one Parquet dataset per table: ``articles`` (feed
-deliveries), ``article_lines`` (raw lines of delimited export files) and
-``event_list`` (dated events). Reading through ``spark.read.parquet`` keeps
+deliveries), ``article_sections`` (the newspaper section of each article),
+``article_lines`` (raw lines of delimited export files) and ``event_list``
+(dated events). Reading through ``spark.read.parquet`` keeps
 column pruning and filter pushdown at the scan.
 """
 
@@ -61,6 +62,10 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "articles"))
 
 
+def article_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "article_sections")
+
+
 def article_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "article_lines"))
 

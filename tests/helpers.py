@@ -9,7 +9,7 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = ("articles", "article_lines", "event_list")
+TABLES = ("articles", "article_sections", "article_lines", "event_list")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
