@@ -66,12 +66,15 @@ def build_index(rules: DataFrame, folder: str | None = None, shard_rules: int =
         _write_array(f"{name}.ends", np.cumsum([len(t) for t in text], dtype=np.int64))
         _write_array(f"{name}.text", np.frombuffer(b"".join(text), np.uint8))
         lengths = sorted(set(shard["path_length"].tolist()))
-        yield pd.DataFrame({"shard": [name], "low": [shard["key"].iloc[0]], "path_lengths": [lengths]})
+        longest = int((shard["rule"].str.len() - shard["path_length"]).max())
+        yield pd.DataFrame(
+            {"shard": [name], "low": [shard["key"].iloc[0]], "path_lengths": [lengths], "longest_host": [longest]}
+        )
 
     table = (
         keyed.repartitionByRange(shards, "key")
         .sortWithinPartitions("key")
-        .mapInPandas(write, "shard string, low long, path_lengths array<int>")
+        .mapInPandas(write, "shard string, low long, path_lengths array<int>, longest_host int")
     )
     listing = f"{folder}/shards"
     table.write.parquet(listing)
@@ -103,11 +106,12 @@ def _open_array(uri: str) -> np.ndarray:
 class RuleIndex:
     """Lookups in the shards of an index."""
 
-    def __init__(self, shards: list[tuple[str, int, list[int]]]):
+    def __init__(self, shards: list[tuple[str, int, list[int], int]]):
         shards = sorted(shards, key=lambda s: s[1])
-        self.lows = np.array([low for _, low, _ in shards], np.int64)
-        self.path_lengths = sorted({n for _, _, lengths in shards for n in lengths})
-        self.parts = [[_open_array(f"{name}.{part}") for part in ("keys", "ends", "text")] for name, _, _ in shards]
+        self.lows = np.array([low for _, low, _, _ in shards], np.int64)
+        self.path_lengths = sorted({n for _, _, lengths, _ in shards for n in lengths})
+        self.longest_host = max((longest for *_, longest in shards), default=0)
+        self.parts = [[_open_array(f"{name}.{part}") for part in ("keys", "ends", "text")] for name, *_ in shards]
 
     def find(self, rules: list[str]) -> list[str | None]:
         """The verdict of each string that is a rule, else None."""
@@ -129,9 +133,11 @@ class RuleIndex:
         """The longest fitting rule of each URL and its verdict."""
         candidates, owner = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            labels = host.split(".") if host else []
-            for start in range(len(labels)):
-                domain = ".".join(labels[start:])
+            starts = [0, *(at + 1 for at, c in enumerate(host) if c == ".")] if host else []
+            for start in starts:
+                if len(host) - start > self.longest_host:
+                    continue  # longer than the host of any rule
+                domain = host[start:]
                 fitting = [domain + path[:n] for n in self.path_lengths if n <= len(path)]
                 candidates += fitting
                 owner += [i] * len(fitting)
@@ -156,7 +162,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame | None = None, default: str =
     spark = pages.sparkSession
     if rules is None:
         rules = spark.createDataFrame(DEFAULT_RULES, "host string, path string, verdict string")
-    shards = [(r.shard, r.low, r.path_lengths) for r in build_index(rules).collect()]
+    shards = [(r.shard, r.low, r.path_lengths, r.longest_host) for r in build_index(rules).collect()]
 
     @F.pandas_udf("rule string, verdict string")
     def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

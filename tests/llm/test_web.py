@@ -58,6 +58,7 @@ def test_url_rules(spark):
         "http://www.Example.com/en/a?x=/fr/", "https://example.com/en/", "https://m.example.com/en/b", "http://x.net/fr/1",
         "http://net/es/", "http://internet/es/", "http://a.net/fr", "http://a.com", "http://a.com/#x", "ftp://h?q", "no scheme",
         "://", "http://a://b.com/", None, "", "http://ÉA.com/é", "http://a.com/\nb",
+        f"http://{'a.' * 20_000}example.com/en/x", f"http://{'a' * 40_000}.net/es/", f"http://{'.' * 9}com/",
     ]
     pages = _pages(spark, [(i, u, "") for i, u in enumerate(urls)])
     want = {i: plain_verdict(u, url_rules.DEFAULT_RULES) for i, u in enumerate(urls)}
