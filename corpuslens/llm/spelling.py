@@ -8,6 +8,9 @@ at any size. There are no limits on a word's length or on how many are near it.
 
 Sequences of symbols travel as 64-bit hashes. Two that collide only cost a
 comparison.
+
+The vocabulary is small on disk but large once read. Its joins ask for a merge,
+as it would otherwise be collected on the driver and sent to every executor.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.llm.staging import staged
+from corpuslens.sources.tables import spread
 
 MIN_LETTERS = 6
 MIN_COUNT = 5
@@ -74,9 +78,10 @@ def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
             hashes = pa.array(np.concatenate([np.empty(0, np.int64), *around]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, hashes)], ["word", "around"])
 
+    vocabulary = spread(vocabulary)
     asked = vocabulary.select("word").mapInArrow(surround, "word string, around array<long>")
     found = vocabulary.select("word", "n").mapInArrow(reduce, "near string, near_n long, reduced long")
-    pairs = asked.select("word", F.explode("around").alias("reduced")).join(found, "reduced")
+    pairs = asked.select("word", F.explode("around").alias("reduced")).join(found.hint("merge"), "reduced")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).drop("reduced")
 
 
@@ -90,7 +95,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         moved = staged(
-            roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved")),
+            roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved")),
             "spelling-roots",
         )
         roots = moved.select("word", "root")
@@ -119,7 +124,7 @@ def spelling_variants(
     near = near_words(vocabulary, symbols).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     fits = -F.col("best.less") >= ratio * F.col("n")
     judged = staged(
-        vocabulary.join(near, "word", "left").select(
+        vocabulary.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(fits, F.col("best.near")).alias("form"),
             "n",
@@ -129,6 +134,6 @@ def spelling_variants(
         "near-words",
     )
     roots = follow_forms(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

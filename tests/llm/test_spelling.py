@@ -58,5 +58,13 @@ def test_words_of_documents(make_docs, odd_rows):
     assert Counter(map(tuple, spelling.document_words(make_docs(rows)).collect())) == want
 
 
+def test_vocabulary_is_never_broadcast(spark, capsys):
+    """However small the files: a vocabulary of a few MB on disk fills the driver once it is read."""
+    spelling.near_words(spark.createDataFrame([("letter", 5), ("letters", 6)], "word string, n long"), 4).explain()
+    variants(spark, ["letter"] * 5 + ["letters"] * 30).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_no_words(spark):
     assert variants(spark, []).collect() == []
