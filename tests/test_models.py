@@ -132,3 +132,41 @@ def test_topic_coherence_follows_from_the_articles(spark):
         ranked = outlet.sort_values("quality_rank")
         assert ranked["quality_rank"].tolist() == [1, 2, 3]
         assert (np.diff(ranked["coherence"]) <= 0).all()
+
+
+def plain_masses(docs, shares, k, steps):
+    """Each word's masses after some steps of expectation-maximization, entry by entry."""
+    words = sorted({w for d in docs for w in d})
+    parts = {(i, w): n * shares[i] / shares[i].sum() for i, d in enumerate(docs) for w, n in d.items()}
+    for _ in range(steps + 1):
+        article = [sum(parts[i, w] for w in d) for i, d in enumerate(docs)]
+        word = {w: sum(parts[i, w] for i, d in enumerate(docs) if w in d) for w in words}
+        last, total = word, sum(word.values())
+        for i, w in parts:
+            x = (article[i] + 50 / k) * (word[w] + 0.1) / (total + 0.1 * len(words))
+            parts[i, w] = docs[i][w] * x / x.sum()
+    return last
+
+
+def test_outlets_fitted_together_have_models_of_their_own(spark, monkeypatch):
+    """Made-up articles of two outlets that share words, in several chunks, one of them repeated."""
+    from collections import Counter
+
+    from corpuslens.operators import topic_em
+
+    monkeypatch.setattr(topic_em, "CHUNK_ENTRIES", 4)
+    texts = [" ".join("abcdefgh"[(i * j) % (5 + i % 4)] for j in range(1, 9)) for i in range(20)]
+    rows = [(i, "1.1.2024", "t", text, "PQ"[i % 3 == 0], T0) for i, text in enumerate(texts)]
+    rows.append(rows[4])
+    vocab, documents = topics.fit_source_models(articles_frame(spark, rows), k=3, max_iter=6, seed=2)
+    ids = vocab.select("source", "word", "word_id")
+    bags = topics._bags(documents, topics.SOURCE_KEY, ids, ["source"], 3, 2).collect()
+    names = {r.word_id: (r.source, r.word) for r in ids.collect()}
+    got = {(r.source, r.word): r.masses for r in vocab.collect()}
+    assert len(got) == len({(r[4], w) for r in rows for w in r[3].split()})
+    for source in "PQ":
+        own = [b for b in bags for _ in range(b.copies) if names[b.ids[0]][0] == source]
+        docs = [{names[i][1]: n for i, n in zip(b.ids, b.counts)} for b in own]
+        assert sum(map(Counter, docs), Counter()) == Counter(w for r in rows if r[4] == source for w in r[3].split())
+        for word, masses in plain_masses(docs, [np.array(b.start) for b in own], 3, 6).items():
+            assert got[source, word] == pytest.approx(masses, rel=1e-4)
