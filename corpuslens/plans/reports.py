@@ -19,7 +19,7 @@ from corpuslens.operators import events as ev
 from corpuslens.operators import pca
 from corpuslens.operators import topics
 from corpuslens.operators import vectors
-from corpuslens.operators.dense import dense_index
+from corpuslens.operators.dense import dense_index, materialize
 from corpuslens.sources.csv_io import read_csv_report, write_csv_report
 from corpuslens.sources.events import read_events, validate_events
 from corpuslens.sources.exports import article_file_ingest
@@ -96,15 +96,16 @@ def source_topic_reports(
     """Fit one model per source and write one CSV report per source.
 
     Reports go to ``<out_dir>/topics/<source>`` with the header
-    ``source,topic_id,rank,word,weight,count_all``. The fits run
+    ``source,topic_id,rank,word,weight,count_all``. The models are
+    independent, but fitted in the same steps; the reports are written
     concurrently from driver threads.
     """
     spark = articles.sparkSession
+    found = materialize(topics.all_source_topics(articles, sources, k=k, max_iter=max_iter, terms=terms, seed=seed))
 
     def one(source: str) -> str:
-        summary = topics.source_topics(articles, source, k=k, max_iter=max_iter, terms=terms, seed=seed)
         path = f"{out_dir}/topics/{_safe_name(source)}"
-        write_csv_report(summary, path, single_file=True)
+        write_csv_report(found.where(F.col("source") == source), path, single_file=True)
         return path
 
     with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
