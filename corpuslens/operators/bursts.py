@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +72,16 @@ def word_bursts(clean: DataFrame) -> DataFrame:
     schema = "word string, start_day date, end_day date, docs long, weight double"
     if not calendar:
         return clean.sparkSession.createDataFrame([], schema)
-    days, sizes = np.array([day for day, _ in calendar], dtype=object), np.array([n for _, n in calendar])
-    place = {day: i for i, (day, _) in enumerate(calendar)}
+    days, sizes = np.array([day for day, _ in calendar], "datetime64[D]").astype(np.int32), np.array([n for _, n in calendar])
     total, start = int(sizes.sum()), math.log(len(days))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BATCH):
-                part = batch.iloc[at : at + BATCH]
+                part = batch.slice(at, BATCH)
+                use, row = part["use"].flatten(), np.repeat(np.arange(len(part)), part["use"].value_lengths().to_numpy())
                 counts = np.zeros((len(part), len(days)), int)
-                for row, use in zip(counts, part["use"]):
-                    row[[place[u["pub_date"]] for u in use]] = [u["r"] for u in use]
+                counts[row, np.searchsorted(days, use.field("pub_date").cast(pa.int32()).to_numpy())] = use.field("r").to_numpy()
                 usual = counts.sum(axis=1, keepdims=True) / total
                 rest = np.log1p(-usual) - np.log1p(-FACTOR * usual)
                 extra = (sizes - counts) * rest - counts * math.log(FACTOR)
@@ -91,18 +90,12 @@ def word_bursts(clean: DataFrame) -> DataFrame:
                 _, after = np.nonzero(np.diff(busy) == -1)
                 upto = lambda x: np.pad(np.cumsum(x, axis=1), ((0, 0), (1, 0)))
                 between = lambda x: x[word, after] - x[word, first]
-                yield pd.DataFrame(
-                    {
-                        "word": part["word"].to_numpy()[word],
-                        "start_day": days[first],
-                        "end_day": days[after - 1],
-                        "docs": between(upto(counts)),
-                        "weight": -between(upto(extra)),
-                    }
-                )
+                day = lambda x: pa.array(days[x], pa.int32()).cast(pa.date32())
+                found = [part["word"].take(pa.array(word)), day(first), day(after - 1), pa.array(between(upto(counts))), pa.array(-between(upto(extra)))]
+                yield pa.RecordBatch.from_arrays(found, ["word", "start_day", "end_day", "docs", "weight"])
 
     # A day saves at most r ln(2), so a burst needs enough articles to pay for its start.
     uses = F.sum("r")
     used = daily.where("word is not null").groupBy("word").agg(F.collect_list(F.struct("pub_date", "r")).alias("use"), uses.alias("uses"))
     frequent = used.where((F.col("uses") * math.log(FACTOR) >= start) & (F.col("uses") * FACTOR < total))
-    return frequent.select("word", "use").mapInPandas(find, schema)
+    return frequent.select("word", "use").mapInArrow(find, schema)

@@ -176,6 +176,13 @@ def test_bursts_match_plain_search(spark, monkeypatch):
     assert {(r[1].day, r[2].day) for r in got if r[0] == "storm"} == {(12, 15), (29, 31)}
 
 
+def test_daily_counts_stay_in_arrays(spark, capsys):
+    """As Python objects, the days of a batch of frequent words fill a worker's memory."""
+    bursts.word_bursts(clean_articles(articles_frame(spark, some_articles()))).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
+
+
 def test_nothing_dated(spark):
     none = clean_articles(articles_frame(spark, [(1, None, "t", "a b", "A", T0)]))
     assert bursts.word_bursts(none).collect() == []
