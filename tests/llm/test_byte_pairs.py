@@ -37,3 +37,11 @@ def test_joined_tokens_and_long_words():
 
 def test_no_documents(make_docs):
     assert byte_pairs.encode_documents(make_docs([])).collect() == []
+
+
+def test_short_words_are_merged_in_passes():
+    """All words at once give the ids that each word gives alone, also where a byte is no token itself."""
+    ranks = {b"a": 0, b"b": 1, b"ab": 3, b"abab": 2, b"ba": 4, b"cb": 5}
+    words = [b"ababa", b"b", b"bab", b"acb", b"aaab", b"babab"]
+    found = byte_pairs.PairTable(ranks).merge(words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == byte_pairs.replay_merges(words, ranks)
