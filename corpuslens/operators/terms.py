@@ -30,6 +30,16 @@ def term_counts(
     )
 
 
+def small_parts(texts: DataFrame, *keys: str) -> DataFrame:
+    """Deal out ``texts`` to all shuffle partitions, rows with equal ``keys`` together.
+
+    A task counting words per article or day keeps nearly every word it reads,
+    so what it needs grows with its texts, and a stored file can be large. Moving
+    the texts first also takes less than moving their words.
+    """
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def labelled_term_counts(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
     """``(source, word, count)`` over every row, NULL source included.
 
@@ -121,7 +131,7 @@ def doc_term_counts(articles: DataFrame, mode: str = "whitespace") -> DataFrame:
     clean = clean_articles(articles).where(F.col("source").isNotNull())
     numbers = index_documents(articles, carry=())
     repeats = numbers.groupBy(*key).agg(F.count(F.lit(1)).alias("_repeats"))
-    counts = term_counts(clean.select(*key, "text"), key, mode).join(repeats, key)
+    counts = term_counts(small_parts(clean.select(*key, "text"), *key), key, mode).join(repeats, key)
     shared = counts.select(*key, "word", (F.col("count") / F.col("_repeats")).cast("bigint").alias("count"))
     return numbers.join(shared, key).select("source", "doc_index", "word", "count")
 
