@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from corpuslens.functions.text import strip_quotes
 from corpuslens.operators.dense import materialize
 from corpuslens.operators.divergence import kl_to_corpus_table
-from corpuslens.operators.terms import term_counts
+from corpuslens.operators.terms import small_parts, term_counts
 
 REPLICATES = 200
 LEVEL = 0.95
@@ -150,7 +150,7 @@ def divergence_intervals(articles: DataFrame, replicates: int = REPLICATES, leve
     share their weight. ``articles`` counts those with tokens.
     """
     labelled = articles.select(strip_quotes("source").alias("source"), "doc_id", "text")
-    counts = materialize(term_counts(labelled, ["source", "doc_id"]))
+    counts = materialize(term_counts(small_parts(labelled, "source", "doc_id"), ["source", "doc_id"]))
     exact = kl_to_corpus_table(counts.groupBy("source", "word").agg(F.sum("count").alias("count")))
     tail = (1 - level) / 2
     spread = replicate_divergences(counts, replicates).groupBy("source").agg(

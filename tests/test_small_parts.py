@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpuslens.operators import terms
+from corpuslens.operators import intervals, terms
 from fixtures import T0, articles_frame
 
 
@@ -21,6 +21,7 @@ def test_rows_with_equal_keys_share_a_part(spark):
     "module, job",
     [
         (terms, lambda rows: terms.doc_term_counts(rows)),
+        (intervals, lambda rows: intervals.divergence_intervals(rows)),
     ],
 )
 def test_texts_are_dealt_out_before_their_words_are_counted(spark, monkeypatch, module, job):
