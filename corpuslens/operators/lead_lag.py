@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.dense import materialize
-from corpuslens.operators.terms import term_counts
+from corpuslens.operators.terms import small_parts, term_counts
 
 MAX_LAG = 7
 # Shares that a task holds at once: words x outlets x days.
@@ -30,7 +30,7 @@ def lead_lag(clean: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     dense blocks, and only one sum for each pair and lag leaves a task.
     """
     dated = clean.where("source is not null and pub_date is not null").withColumnRenamed("pub_date", "day")
-    counts = materialize(term_counts(dated, ["source", "day"]))
+    counts = materialize(term_counts(small_parts(dated.select("source", "day", "text")), ["source", "day"]))
     # One row for each outlet and day of publication.
     sizes = sorted(tuple(r) for r in counts.groupBy("source", "day").agg(F.sum("count")).collect())
     spark = clean.sparkSession

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from corpuslens.operators import intervals, terms
+from corpuslens.operators import intervals, lead_lag, terms
+from corpuslens.operators.cleaning import clean_articles
 from fixtures import T0, articles_frame
 
 
@@ -22,6 +23,7 @@ def test_rows_with_equal_keys_share_a_part(spark):
     [
         (terms, lambda rows: terms.doc_term_counts(rows)),
         (intervals, lambda rows: intervals.divergence_intervals(rows)),
+        (lead_lag, lambda rows: lead_lag.lead_lag(clean_articles(rows))),
     ],
 )
 def test_texts_are_dealt_out_before_their_words_are_counted(spark, monkeypatch, module, job):
