@@ -170,3 +170,26 @@ def test_outlets_fitted_together_have_models_of_their_own(spark, monkeypatch):
         assert sum(map(Counter, docs), Counter()) == Counter(w for r in rows if r[4] == source for w in r[3].split())
         for word, masses in plain_masses(docs, [np.array(b.start) for b in own], 3, 6).items():
             assert got[source, word] == pytest.approx(masses, rel=1e-4)
+
+
+def test_entries_listed_by_article_and_by_word_give_plain_sums(monkeypatch):
+    """Made-up articles of 1 to 60 words, some repeated, in matrices with filled-up rows."""
+    from corpuslens.operators import topic_em
+
+    monkeypatch.setattr(topic_em, "SLICE_ENTRIES", 200)
+    rng = np.random.default_rng(1)
+    sizes, copies = rng.integers(1, 60, 40), rng.integers(1, 3, 40).astype(np.float32)
+    places = np.concatenate([rng.choice(90, n, replace=False) for n in sizes])
+    counts, article = rng.integers(1, 300, len(places)).astype(np.float32), np.repeat(np.arange(40), sizes)
+    a, b = rng.random((40, 3)) + 0.1, rng.random((90, 3)) + 0.1
+    parts = a[article] * b[places]
+    parts *= (counts / parts.sum(axis=1))[:, None]
+    order, words, by_article, by_word = topic_em._two_ways(sizes, places, counts, copies)
+    assert len(by_article) < 40 and len(by_word) < len(words) == len(set(places))
+    for own, others, n in by_article:
+        assert n.itemsize < 4 and others.dtype == np.uint8
+        want = [parts[article == i].sum(axis=0) for i in order[own]]
+        assert topic_em.assigned(a[order[own]], b[words][others], n) == pytest.approx(np.array(want))
+    for own, others, n in by_word:
+        want = [(parts * copies[article][:, None])[places == w].sum(axis=0) for w in words[own]]
+        assert topic_em.assigned(b[words[own]], a[order][others], n) == pytest.approx(np.array(want))
